@@ -1,0 +1,23 @@
+"""DuckDB statements of job results, used to test the Spark jobs.
+
+Each ``<job>.sql`` file beside the job's module states, in plain SQL over the
+input tables registered as views, what the job returns.  They are a second,
+independent formulation for tests, not part of any job.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_PLANS = Path(__file__).parent / "plans"
+
+
+def reference_sql(name: str) -> str | None:
+    """The reference statement for job ``name``, or None when the job has none."""
+    p = _PLANS / f"{name}.sql"
+    return p.read_text() if p.exists() else None
+
+
+def names() -> list[str]:
+    """Names of all jobs with a reference statement."""
+    return sorted(p.stem for p in _PLANS.glob("*.sql"))
