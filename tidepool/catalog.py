@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidepool.plans import sensors
+from tidepool.plans import logs, sensors, traffic
 
 JOBS = {
     "parse_sensor_lines": sensors.parse_sensor_lines,
@@ -41,4 +41,16 @@ JOBS = {
     "interval_join_late_rows": sensors.interval_join_late_rows,
     "threshold_alerts": sensors.threshold_alerts,
     "late_data_classify": sensors.late_data_classify,
+    "behaviour_log_split": logs.behaviour_log_split,
+    "page_log_detail": logs.page_log_detail,
+    "display_detail": logs.display_detail,
+    "action_detail": logs.action_detail,
+    "error_log_detail": logs.error_log_detail,
+    "unique_visitor_detail": logs.unique_visitor_detail,
+    "bounce_detail": logs.bounce_detail,
+    "keyword_page_view_window": traffic.keyword_page_view_window,
+    "channel_page_view_window": traffic.channel_page_view_window,
+    "home_detail_visitor_window": traffic.home_detail_visitor_window,
+    "user_login_window": traffic.user_login_window,
+    "visitors_by_channel": traffic.visitors_by_channel,
 }
