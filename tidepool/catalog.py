@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidepool.plans import logs, sensors, traffic
+from tidepool.plans import dimensions, logs, sensors, trade, traffic
 
 JOBS = {
     "parse_sensor_lines": sensors.parse_sensor_lines,
@@ -53,4 +53,25 @@ JOBS = {
     "home_detail_visitor_window": traffic.home_detail_visitor_window,
     "user_login_window": traffic.user_login_window,
     "visitors_by_channel": traffic.visitors_by_channel,
+    "cart_add_detail": trade.cart_add_detail,
+    "coupon_claim_detail": trade.coupon_claim_detail,
+    "coupon_order_detail": trade.coupon_order_detail,
+    "coupon_payment_detail": trade.coupon_payment_detail,
+    "favorite_add_detail": trade.favorite_add_detail,
+    "comment_detail": trade.comment_detail,
+    "user_register_detail": trade.user_register_detail,
+    "user_register_window": trade.user_register_window,
+    "cart_add_user_window": trade.cart_add_user_window,
+    "daily_cart_user_total": trade.daily_cart_user_total,
+    "order_preprocess": trade.order_preprocess,
+    "order_detail_fact": trade.order_detail_fact,
+    "order_cancel_detail": trade.order_cancel_detail,
+    "payment_success_detail": trade.payment_success_detail,
+    "order_refund_detail": trade.order_refund_detail,
+    "refund_payment_success": trade.refund_payment_success,
+    "config_snapshot": dimensions.config_snapshot,
+    "dimension_sync": dimensions.dimension_sync,
+    "business_table_snapshot": dimensions.business_table_snapshot,
+    "enrich_order_details": dimensions.enrich_order_details,
+    "trademark_category_refund_window": dimensions.trademark_category_refund_window,
 }
