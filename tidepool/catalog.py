@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidepool.plans import dimensions, logs, sensors, trade, traffic
+from tidepool.plans import clicks, dimensions, logs, sensors, text, topics, trade, traffic
 
 JOBS = {
     "parse_sensor_lines": sensors.parse_sensor_lines,
@@ -74,4 +74,9 @@ JOBS = {
     "business_table_snapshot": dimensions.business_table_snapshot,
     "enrich_order_details": dimensions.enrich_order_details,
     "trademark_category_refund_window": dimensions.trademark_category_refund_window,
+    "hot_items": clicks.hot_items,
+    "word_count": text.word_count,
+    "log_topic_replay": topics.log_topic_replay,
+    "log_route_records": topics.log_route_records,
+    "keyed_sensor_records": topics.keyed_sensor_records,
 }

@@ -21,7 +21,7 @@ def strict_int(text: Column, type_name: str = "int") -> Column:
 
 def split_fields(text: Column, sep: str = ",") -> Column:
     """Split at every separator and drop trailing empty pieces, as Java's ``String.split`` does."""
-    stripped = F.regexp_replace(text, f"{sep}+$", "")
+    stripped = F.regexp_replace(text, f"{sep}+\\z", "")
     return F.split(stripped, sep, -1)
 
 
