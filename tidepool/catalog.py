@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from tidepool.plans import seismic
+from tidepool.streaming import jobs as streaming_jobs
 from tidepool.plans import clicks, dimensions, logs, sensors, text, topics, trade, traffic
 
 JOBS = {
@@ -79,4 +81,13 @@ JOBS = {
     "log_topic_replay": topics.log_topic_replay,
     "log_route_records": topics.log_route_records,
     "keyed_sensor_records": topics.keyed_sensor_records,
+    "segy_catalog": seismic.segy_catalog,
+    "segy_counts": seismic.segy_counts,
+    "segy_trace_headers": seismic.segy_trace_headers,
+    "segy_decode_samples": seismic.segy_decode_samples,
+    "segy_to_parquet": seismic.segy_to_parquet,
+    "word_count_streaming": streaming_jobs.word_count_streaming,
+    "log_relay_exactly_once": streaming_jobs.log_relay_exactly_once,
+    "dated_file_sink": streaming_jobs.dated_file_sink,
+    "keyword_segmentation_dictionary": traffic.keyword_segmentation_dictionary,
 }

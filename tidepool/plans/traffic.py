@@ -120,3 +120,27 @@ def visitors_by_channel_from_summary(summary: DataFrame, day: str) -> DataFrame:
     """The same dashboard query over a stored summary table (partition-pruned when stored by day)."""
     s = _day_filter(summary, day)
     return s.groupBy("ch").agg(F.sum("uv_ct").alias("uv_ct"), F.sum("uj_ct").alias("uj_ct"))
+
+
+def catalogue_words(spark: SparkSession, root: str) -> DataFrame:
+    """A segmentation dictionary derived from the shop catalogue: the CJK runs of SKU, SPU and category names."""
+    from tidepool.functions.keywords import CJK_PATTERN, keyword_array
+    from tidepool.plans.trade import changes
+
+    names = changes(spark, root).where(F.col("table").isin("sku_info", "spu_info", "base_category1", "base_category2",
+                                                           "base_category3", "base_trademark"))
+    text = F.coalesce(F.col("data")["sku_name"], F.col("data")["spu_name"], F.col("data")["name"], F.col("data")["tm_name"])
+    runs = names.select(F.explode(keyword_array(text)).alias("word"))
+    return runs.where(F.col("word").rlike(CJK_PATTERN)).distinct()
+
+
+def keyword_segmentation_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword summary with dictionary segmentation: CJK search runs are cut into every catalogue word they contain."""
+    from tidepool.functions.keywords import split_keywords_with_dictionary
+
+    pages = distinct_page_logs(spark, root)
+    searched = pages.where((F.col("last_page_id") == "search") & (F.col("item_type") == "keyword")
+                           & F.col("item").isNotNull()).select("ts", "item")
+    words = split_keywords_with_dictionary(searched, "item", catalogue_words(spark, root))
+    g = words.groupBy(_window(F.col("ts")).alias("w"), "keyword").agg(F.count(F.lit(1)).alias("keyword_count"))
+    return g.select(*_bounds(), F.lit("search").alias("source"), "keyword", "keyword_count")

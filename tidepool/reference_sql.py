@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_PLANS = Path(__file__).parent / "plans"
+_FOLDERS = (Path(__file__).parent / "plans", Path(__file__).parent / "streaming")
 
 
 def reference_sql(name: str) -> str | None:
     """The reference statement for job ``name``, or None when the job has none."""
-    p = _PLANS / f"{name}.sql"
-    return p.read_text() if p.exists() else None
+    for folder in _FOLDERS:
+        p = folder / f"{name}.sql"
+        if p.exists():
+            return p.read_text()
+    return None
 
 
 def names() -> list[str]:
     """Names of all jobs with a reference statement."""
-    return sorted(p.stem for p in _PLANS.glob("*.sql"))
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))
