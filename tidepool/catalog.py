@@ -90,4 +90,9 @@ JOBS = {
     "log_relay_exactly_once": streaming_jobs.log_relay_exactly_once,
     "dated_file_sink": streaming_jobs.dated_file_sink,
     "keyword_segmentation_dictionary": traffic.keyword_segmentation_dictionary,
+    "quarantined_sensor_lines": sensors.quarantined_lines,
+    "dirty_logs": logs.dirty_logs,
+    "segy_rejects": seismic.segy_rejects,
+    "interval_join_on_time": sensors.interval_join_on_time,
+    "late_data_window_counts": sensors.late_data_window_counts,
 }
