@@ -22,6 +22,7 @@ from tidepool.functions.timefmt import DAY_MS, utc_date_of_millis, utc_day_of_mi
 from tidepool.operators.dedup import distinct_values, first_per_group
 from tidepool.operators.scan import null_safe_join
 from tidepool.operators.sequence import next_within
+from tidepool.sources.landing import land
 from tidepool.sources.topics import read_topic
 
 _S = StringType()
@@ -55,11 +56,18 @@ def log_records(spark: SparkSession, root: str) -> DataFrame:
     return read_topic(spark, root, "log_records")
 
 
+def _flat(clean: DataFrame) -> DataFrame:
+    return (clean.select("partition", "offset", "log").withColumn("mid", F.col("log.common.mid"))
+            .withColumn("ts", F.col("log.ts")).withColumn("day", utc_day_of_millis(F.col("ts"))))
+
+
 def clean_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Clean logs with flat ``mid, ts, day`` columns next to the parsed ``log``."""
-    p = parse_logs(log_records(spark, root)).where("clean")
-    return (p.withColumn("mid", F.col("log.common.mid")).withColumn("ts", F.col("log.ts"))
-             .withColumn("day", utc_day_of_millis(F.col("ts"))))
+    """Clean logs with flat ``mid, ts, day`` columns next to the parsed ``log``, landed once.
+
+    The JSON is parsed once; the first-visit repair and the outputs read the
+    landed table.
+    """
+    return land(_flat(parse_logs(log_records(spark, root)).where("clean")), "clean_logs")
 
 
 def first_visit_days(clean: DataFrame) -> DataFrame:
@@ -170,11 +178,8 @@ def distinct_page_logs(spark: SparkSession, root: str) -> DataFrame:
     """Page logs with identical record values counted once (the earliest copy by partition, offset)."""
     recs = log_records(spark, root).where(F.col("value").isNotNull())
     once = distinct_values(recs, "value", ["partition", "offset"])
-    clean = repair_new_visitor(
-        parse_logs(once).where("clean")
-        .withColumn("mid", F.col("log.common.mid")).withColumn("ts", F.col("log.ts"))
-        .withColumn("day", utc_day_of_millis(F.col("ts"))))
-    return _page_logs(clean).select(
+    clean = repair_new_visitor(land(_flat(parse_logs(once).where("clean")), "distinct_clean_logs"))
+    pages = _page_logs(clean).select(
         "partition", "offset", "mid", "ts", "day", "is_new",
         F.col("log.common.uid").alias("uid"), F.col("log.common.ch").alias("ch"),
         F.col("log.common.ar").alias("ar"), F.col("log.common.vc").alias("vc"),
@@ -182,6 +187,7 @@ def distinct_page_logs(spark: SparkSession, root: str) -> DataFrame:
         F.col("log.page.item").alias("item"), F.col("log.page.item_type").alias("item_type"),
         F.col("log.page.during_time").alias("during_time"),
         F.col("log.page.last_page_id").isNull().alias("is_entry"))
+    return land(pages, "distinct_page_logs")
 
 
 def unique_visitors(pages: DataFrame) -> DataFrame:

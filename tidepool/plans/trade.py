@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.timefmt import date_text, format_seconds, parse_utc_seconds
 from tidepool.operators.dedup import first_per_group
 from tidepool.operators.joins import lookup_join
+from tidepool.sources.landing import land
 from tidepool.sources.changelog import column_transition, data, old, parse_change_log, select_changes
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import read_topic
@@ -24,8 +25,9 @@ SHOP = "shop"
 
 
 def changes(spark: SparkSession, root: str) -> DataFrame:
-    """The change log, identical values once."""
-    return parse_change_log(read_topic(spark, root, "db_change_records"))
+    """The change log, identical values once, landed by table so each branch reads only its table."""
+    parsed = parse_change_log(read_topic(spark, root, "db_change_records"))
+    return land(parsed.where(F.col("table").isNotNull()), "changes", "table")
 
 
 def dictionary(spark: SparkSession, root: str) -> DataFrame:
