@@ -166,3 +166,31 @@ def test_keyword_runs(spark):
     dic = spark.createDataFrame([("手机",), ("机壳",)], "word string")
     seg = split_keywords_with_dictionary(spark.createDataFrame([("买手机壳 red",)], "t string"), "t", dic)
     assert sorted(r.keyword for r in seg.collect()) == ["red", "手机", "机壳"]
+
+
+def test_custom_aggregate_partial_then_final(spark):
+    from tidepool.operators.custom import custom_aggregate, map_with_setup
+    df = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 5)], "k string, v int").repartition(4)
+    got = custom_aggregate(df, ["k"], lambda: [0, 0], lambda s, p: [s[0] + int(p["v"].sum()), s[1] + len(p)],
+                           lambda a, b: [a[0] + b[0], a[1] + b[1]], lambda s: s[0] / s[1], "mean", "double")
+    assert {r.k: r.mean for r in got.collect()} == {"a": 24.5, "b": 5.0}
+    opened = map_with_setup(df, lambda: {"add": 1}, lambda res, b: b.assign(v=b["v"] + res["add"]), df.schema)
+    assert opened.agg(F.sum("v")).first()[0] == sum(range(50)) + 5 + 51
+
+
+def test_retained_join_bound(spark):
+    from tidepool.operators.joins import retained_join
+    left = spark.createDataFrame([("o1", 100), ("o2", 100)], "k string, t long")
+    right = spark.createDataFrame([("o1", 1005), ("o2", 1006)], "k2 string, t2 long").withColumnRenamed("k2", "k")
+    got = retained_join(left, right, ["k"], "t", "t2", 905).collect()
+    assert [r.t2 for r in got] == [1005]
+
+
+def test_hot_items_from_headerless_csv(spark, tmp_path):
+    from tidepool.plans.clicks import hot_items_of
+    from tidepool.sources.text import read_csv
+    rows = [(1, 7, 1, "pv", 0), (2, 7, 1, "pv", 10), (3, 8, 1, "pv", 20), (4, 9, 1, "buy", 30), (5, 8, 1, "pv", 400)]
+    path = str(tmp_path / "clicks")
+    spark.createDataFrame(rows, "u long, i long, c int, b string, t long").write.csv(path)
+    top = hot_items_of(read_csv(spark, path)).where(F.col("window_end") == F.timestamp_seconds(F.lit(3600))).collect()
+    assert [(r["rank"], r.item_id, r.view_count) for r in top] == [(1, 7, 2), (2, 8, 2)]

@@ -63,3 +63,20 @@ def enrich(df: DataFrame, dim: DataFrame, left_key: Column, dim_key: str, column
     tag = f"__dk_{dim_key}"
     d = dim.select(F.col(dim_key).alias(tag), *[F.col(src).alias(dst) for dst, src in columns.items()])
     return df.join(d, left_key == F.col(tag), "left").drop(tag)
+
+
+def retained_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str,
+                  retention: int | None, how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where the right row is at most ``retention`` after the left one (None: no bound).
+
+    In streaming, the same condition on event-time columns with watermarks
+    lets Spark drop join state older than the retention.
+    """
+    cond = None
+    for k in keys:
+        term = left[k] == right[k]
+        cond = term if cond is None else cond & term
+    if retention is not None:
+        gap = right[right_time] - left[left_time]
+        cond = cond & (gap >= 0) & (gap <= retention)
+    return left.join(right, cond, how)
