@@ -80,3 +80,23 @@ def retained_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_t
         gap = right[right_time] - left[left_time]
         cond = cond & (gap >= 0) & (gap <= retention)
     return left.join(right, cond, how)
+
+
+def salted_lookup(big: DataFrame, per_key: DataFrame, keys: Sequence[str], salt_from: Sequence[str],
+                  buckets: int = 16, how: str = "left") -> DataFrame:
+    """Join a large table to a table with one row per key, with hot keys spread over ``buckets`` tasks.
+
+    Each large-side row gets a salt from a hash of ``salt_from`` (columns
+    that vary within a key, such as partition and offset); the per-key table
+    is copied once per salt value.  Keys match null-safely.  A key holding a
+    third of the rows is then joined by ``buckets`` tasks instead of one.
+    """
+    salted = big.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(buckets)))
+    copies = per_key.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    for k in keys:
+        copies = copies.withColumnRenamed(k, f"__r_{k}")
+    cond = F.col("__salt") == F.col("__r_salt")
+    copies = copies.withColumnRenamed("__salt", "__r_salt")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+    return salted.join(copies, cond, how).drop("__salt", "__r_salt", *[f"__r_{k}" for k in keys])

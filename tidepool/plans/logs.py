@@ -20,7 +20,7 @@ from pyspark.sql.types import (ArrayType, LongType, MapType, StringType, StructF
 
 from tidepool.functions.timefmt import DAY_MS, utc_date_of_millis, utc_day_of_millis
 from tidepool.operators.dedup import distinct_values, first_per_group
-from tidepool.operators.scan import null_safe_join
+from tidepool.operators.joins import salted_lookup
 from tidepool.operators.sequence import next_within
 from tidepool.sources.landing import land
 from tidepool.sources.topics import read_topic
@@ -79,8 +79,12 @@ def first_visit_days(clean: DataFrame) -> DataFrame:
 
 
 def repair_new_visitor(clean: DataFrame) -> DataFrame:
-    """Add ``is_new`` repaired: a ``'1'`` on a day other than the device's first-visit day becomes ``'0'``."""
-    fixed = null_safe_join(clean, first_visit_days(clean), ["mid"])
+    """Add ``is_new`` repaired: a ``'1'`` on a day other than the device's first-visit day becomes ``'0'``.
+
+    The per-device first-visit day is joined back with a salted join, since one
+    demo device can write a large share of all logs.
+    """
+    fixed = salted_lookup(clean, first_visit_days(clean), ["mid"], ["partition", "offset"])
     raw = F.col("log.common.is_new")
     repaired = F.when((raw == "1") & (F.col("day") != F.col("__first_day")), F.lit("0")).otherwise(raw)
     return fixed.withColumn("is_new", repaired).drop("__first_day")
