@@ -70,3 +70,8 @@ def window_text(start_seconds: Column) -> Column:
 def seconds_to_timestamp(seconds: Column) -> Column:
     """Epoch seconds as an absolute ``timestamp`` instant."""
     return F.timestamp_seconds(seconds)
+
+
+def with_processing_time(df, now=None, out: str = "proc_ts"):
+    """Stamp rows with processing time: ``current_timestamp()`` (constant within a query or micro-batch), or ``now``."""
+    return df.withColumn(out, F.current_timestamp() if now is None else F.lit(now).cast("timestamp"))

@@ -34,6 +34,11 @@ def redistribute(df: DataFrame, n: int, partition: Column, out: str = "partition
     return df.withColumn(out, F.pmod(partition, F.lit(n)).cast("int")).repartitionById(n, F.col(out))
 
 
+def spread(df: DataFrame, n: int, by: Sequence[str] | None = None) -> DataFrame:
+    """Spread rows over ``n`` partitions: by a hash of ``by`` (equal keys together), or evenly (round robin)."""
+    return df.repartition(n, *[F.col(c) for c in by]) if by else df.repartition(n)
+
+
 def keyed_records(df: DataFrame, line: str = "line") -> DataFrame:
     """Record key = the text before the first comma (the whole line if none); value = the line."""
     return df.withColumn("key", F.substring_index(F.col(line), ",", 1)).withColumn("value", F.col(line))

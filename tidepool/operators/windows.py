@@ -18,6 +18,11 @@ from tidepool.operators.scan import running_aggregates, sequence_bucket, null_sa
 DEFAULT_TIME_BUCKET_SECONDS = 3600
 
 
+def with_event_time(df: DataFrame, seconds: str, delay: str, out: str = "event_time") -> DataFrame:
+    """Event time from an epoch-seconds column, with a watermark ``delay`` behind the largest time seen."""
+    return df.withColumn(out, F.timestamp_seconds(F.col(seconds))).withWatermark(out, delay)
+
+
 def _window_cols(w: str = "window") -> list[Column]:
     return [F.col(f"{w}.start").alias("window_start"), F.col(f"{w}.end").alias("window_end")]
 
