@@ -154,9 +154,9 @@ def test_strict_integer_parsing(spark):
 
 def test_word_count_java_split_rules(spark):
     # Three two-word lines, one word repeated.
-    df = spark.createDataFrame([("hello flink\nhello world\nhello java",), ("",), ("   ",), ("a  b ",), (None,)], "text string")
+    df = spark.createDataFrame([("hello spark\nhello world\nhello java",), ("",), ("   ",), ("a  b ",), (None,)], "text string")
     got = {r.word: r["count"] for r in count_words(df, "text").collect()}
-    assert got == {"hello": 3, "flink": 1, "world": 1, "java": 1, "": 2, "a": 1, "b": 1}
+    assert got == {"hello": 3, "spark": 1, "world": 1, "java": 1, "": 2, "a": 1, "b": 1}
 
 
 def test_keyword_runs(spark):

@@ -1,4 +1,4 @@
-"""SEG-Y decoding against a brute-force reader, on files generated here (no real survey data)."""
+"""SEG-Y decoding against a brute-force reader, on files generated here (no real seismic data)."""
 
 import os
 import struct

@@ -6,7 +6,7 @@ import pytest
 
 from oracle import compare
 from tidepool.catalog import JOBS
-from tidepool.reference_sql import names, reference_sql
+from tidepool.statements import names, statement
 from conftest import data_root
 
 JOBS_WITH_SQL = [n for n in names() if n in JOBS]
@@ -14,9 +14,9 @@ JOBS_WITH_SQL = [n for n in names() if n in JOBS]
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_its_statement(spark, name, folder):
     root = str(Path(data_root()) / folder)
-    compare(JOBS[name](spark, root), root, reference_sql(name))
+    compare(JOBS[name](spark, root), root, statement(name))
 
 
 def test_every_job_has_a_function():

@@ -12,8 +12,8 @@ from pathlib import Path
 _FOLDERS = (Path(__file__).parent / "plans", Path(__file__).parent / "streaming")
 
 
-def reference_sql(name: str) -> str | None:
-    """The reference statement for job ``name``, or None when the job has none."""
+def statement(name: str) -> str | None:
+    """The DuckDB statement of job ``name``, or None when the job has none."""
     for folder in _FOLDERS:
         p = folder / f"{name}.sql"
         if p.exists():
@@ -22,5 +22,5 @@ def reference_sql(name: str) -> str | None:
 
 
 def names() -> list[str]:
-    """Names of all jobs with a reference statement."""
+    """Names of all jobs with a DuckDB statement."""
     return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))
