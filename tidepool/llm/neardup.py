@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import components
+from tidepool.llm.sieve import sieve
 from tidepool.llm.words import mix, shingles, words
 from tidepool.sources.landing import land
 
@@ -186,7 +187,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, text: str = "text", doc_
     members = members.join(filled.select("doc_id", "n_shingles").dropDuplicates(["doc_id"]), "doc_id")
     blocks = land(_blocks(members), "blocks")
 
-    texts = plain.join(blocks, "doc_id").select("block", "doc_id", "text")
+    texts = sieve(plain, "doc_id", blocks.select("doc_id")).join(blocks, "doc_id").select("block", "doc_id", "text")
     texts = texts.repartition("block").sortWithinPartitions("block", "doc_id")
     links = texts.mapInArrow(_compare(percent), "a long, b long")
     joined = components(links, "links")

@@ -52,7 +52,10 @@ def mix(h: np.ndarray, seed: int = 0) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Words of the rows ``first`` to ``first + rows`` of a batch; ``offsets[i]:offsets[i + 1]`` are row i's."""
+    """Words of the rows ``first`` to ``first + rows`` of a batch; ``offsets[i]:offsets[i + 1]`` are row i's.
+
+    ``data`` has the bytes of all rows, row i's from ``bounds[i]`` to ``bounds[i + 1]``.
+    """
 
     first: int
     hashes: np.ndarray
@@ -60,6 +63,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    bounds: np.ndarray
 
     @property
     def rows(self) -> int:
@@ -112,7 +116,7 @@ def words(texts: pa.Array, punctuation: bool = True) -> Iterator[Words]:
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
         yield Words(first, mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets), starts,
-                    ends, data)
+                    ends, data, offsets)
 
 
 def shingles(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
