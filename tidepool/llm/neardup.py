@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tidepool.llm.components import components
 from tidepool.llm.sieve import sieve
 from tidepool.llm.words import mix, shingles, words
+from tidepool.operators.joins import salted_lookup
 from tidepool.sources.landing import land
 
 SHINGLE_WORDS = 5
@@ -174,8 +175,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, text: str = "text", doc_
     sketch = land(plain.mapInArrow(_sketch, _SKETCH), "sketches")
     filled = sketch.where("n_shingles > 0 and doc_id is not null")
     first = filled.groupBy("key_a", "key_b", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copies = filled.join(first.where("n > 1"), ["key_a", "key_b", "n_shingles"]).where("doc_id != first").select(
-        F.col("doc_id").alias("copy"), "first").distinct()
+    copies = salted_lookup(filled, first.where("n > 1"), ["key_a", "key_b", "n_shingles"], ["doc_id"], how="inner").where(
+        "doc_id != first").select(F.col("doc_id").alias("copy"), "first").distinct()
     copies = land(copies, "copies")
     single = filled.join(copies, filled["doc_id"] == copies["copy"], "left_anti")
 
