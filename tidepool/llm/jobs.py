@@ -21,8 +21,10 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """
     weight = F.coalesce(*[F.when(F.col("quality") == label, w) for label, w in QUALITY_OF_LABEL.items()], F.lit(1.0))
     labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source").join(labels, "doc_id", "left")
-    return mixing.mix(docs, F.regexp_count("text", F.lit(WORD)), weight).select(
+    # texts are measured before the join, so they are never shuffled
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "source", F.regexp_count("text", F.lit(WORD)).alias("words"), F.xxhash64("text").alias("text"))
+    return mixing.mix(docs.join(labels, "doc_id", "left"), F.col("words"), weight).select(
         "doc_id", "size", "source_size", "target", "taken", "copies")
 
 

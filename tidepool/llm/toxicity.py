@@ -5,11 +5,11 @@ A document is the set of its terms.  Besides a weight for each term the model
 has a short vector for each, and the product of two vectors says how much more
 or less toxic two terms are together than apart.
 
-Terms are first counted over all labelled documents.  Those whose toxic count
-is ``LEAST_SPREAD`` standard deviations or more from what chance would give are
-kept, at most ``FEATURES`` of them.  The machine is then fitted on a sample of
-at most ``max_rows`` labelled documents, of which only the kept terms are
-gathered.  Model and sample have fixed limits, so neither grows with the corpus.
+The model learns from at most ``max_rows`` labels, picked by a hash of the id.
+Terms whose toxic count is ``LEAST_SPREAD`` standard deviations or more from
+what chance would give are kept, at most ``FEATURES`` of them, and only those
+are gathered for the fit.  Model and sample have fixed limits, so neither grows
+with the corpus, and every document is scored in a single pass.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.sieve import sieve
 from tidepool.llm.words import mix, words
 from tidepool.sources.landing import land
 
@@ -109,13 +108,13 @@ class Machine:
                 setattr(self, name, getattr(self, name) - rate * g / np.sqrt(grown[i]))
 
 
-def train(labelled: DataFrame, max_rows: int = 20_000) -> Machine:
-    """Fit a machine to (text, label, order) rows; ``order`` is a hash that picks the sample.
+def train(labelled: DataFrame, max_rows: int) -> Machine:
+    """Fit a machine to (text, label) rows.
 
-    Terms are chosen from all rows.  At most ``max_rows`` rows are sampled for
-    the fit: their texts stay in the tasks, and the driver gets the chosen terms only.
+    The texts stay in the tasks; the driver gets the chosen terms of at most
+    ``2 * max_rows`` rows, which is more than there are unless ids repeat.
     """
-    counts = labelled.select("text", "label").mapInArrow(_count, "term long, clean long, toxic long")
+    counts = labelled.mapInArrow(_count, "term long, clean long, toxic long")
     counts = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     n = labelled.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
     wanted = (F.col("clean") + F.col("toxic")) * F.lit(n.toxic / max(n.n, 1))
@@ -131,9 +130,7 @@ def train(labelled: DataFrame, max_rows: int = 20_000) -> Machine:
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(
                 feature.astype(np.int32))), b.column(1)], names=["features", "label"])
 
-    share = min(1.0, max_rows / max(n.n, 1))
-    sampled = labelled.where(F.pmod("order", F.lit(1 << 30)) < int(share * (1 << 30)) + (share == 1.0))
-    rows = sampled.select("text", "label").mapInArrow(gather, "features array<int>, label int").limit(2 * max_rows).toArrow()
+    rows = labelled.mapInArrow(gather, "features array<int>, label int").limit(2 * max_rows).toArrow()
     lists = rows["features"].combine_chunks()
     if n.toxic and len(lists):
         machine.fit(np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy().astype(
@@ -141,7 +138,8 @@ def train(labelled: DataFrame, max_rows: int = 20_000) -> Machine:
     return machine
 
 
-def score(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, max_rows: int = 20_000, doc_id: str = "doc_id",
+          text: str = "text") -> DataFrame:
     """(doc_id, score, predicted) for every document.
 
     ``labels`` has an id and a label, 1 for toxic and 0 for clean; rows where
@@ -154,9 +152,9 @@ def score(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, doc_id: st
     key, label = labels.columns[:2]
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("doc_id"), F.col(label).cast("int").alias("label")).distinct()
-    joined = sieve(plain, "doc_id", known.select("doc_id")).join(known, "doc_id")
-    labelled = land(joined.select("text", "label", F.xxhash64("doc_id").alias("order")), "labelled")
-    machine = train(labelled)
+    sample = known.orderBy(F.xxhash64("doc_id", "label"), "doc_id", "label").limit(max_rows)
+    labelled = land(plain.join(F.broadcast(sample), "doc_id").select("text", "label"), "labelled")
+    machine = train(labelled, max_rows)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
