@@ -165,7 +165,7 @@ def test_keyword_runs(spark):
     assert got == [["red", "shoes", "2024"], ["ｆｕｌｌ", "café", "手机壳"], []]
     dic = spark.createDataFrame([("手机",), ("机壳",)], "word string")
     seg = split_keywords_with_dictionary(spark.createDataFrame([("买手机壳 red",)], "t string"), "t", dic)
-    assert sorted(r.keyword for r in seg.collect()) == ["red", "手机", "机壳"]
+    assert sorted(r.keyword for r in seg.collect()) == ["red", "买", "手机", "机壳"]
 
 
 def test_custom_aggregate_partial_then_final(spark):

@@ -1,11 +1,10 @@
 """Search-keyword segmentation.
 
 The default splitter keeps maximal runs of Unicode letters and decimal
-digits, lower-cased; a run of CJK characters is one word.  With a dictionary
-table, CJK runs are also cut into every dictionary word they contain
-(fine-grained, overlapping matches allowed): all substrings of a run up to the
-longest dictionary word are exploded and joined to the dictionary.  If no
-dictionary word is found in a run, the run itself is kept.
+digits, lower-cased; a run of Han characters is one word.  With a dictionary
+table, Han characters are separated from other letters, and Han runs are cut
+into every dictionary word they contain (fine-grained, overlapping matches
+allowed).  Stretches of a run that no dictionary word covers are kept as words.
 """
 
 from __future__ import annotations
@@ -15,8 +14,9 @@ from pyspark.sql import functions as F
 
 # Maximal runs of Unicode letters (category L) and decimal digits (category Nd).
 WORD_PATTERN = r"[\p{L}\p{Nd}]+"
-# Han, Hiragana, Katakana and Hangul characters.
-CJK_PATTERN = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}]"
+HAN_PATTERN = r"\p{IsHan}"
+# Runs of Han characters, and runs of other letters and digits.
+SCRIPT_PATTERN = r"\p{IsHan}+|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
 
 
 def keyword_array(text: Column) -> Column:
@@ -30,25 +30,29 @@ def split_keywords(df: DataFrame, text: str, out: str = "keyword") -> DataFrame:
 
 
 def split_keywords_with_dictionary(df: DataFrame, text: str, dictionary: DataFrame, word: str = "word",
-                                   max_len: int = 8, out: str = "keyword") -> DataFrame:
-    """Fine-grained segmentation: runs without CJK pass as they are; CJK runs yield every dictionary word inside.
+                                   out: str = "keyword") -> DataFrame:
+    """Fine-grained segmentation: runs without Han pass as they are; Han runs yield every dictionary word inside.
 
-    ``dictionary`` has one column ``word``.  Substrings up to ``max_len``
-    characters are generated per CJK run (linear in the run length) and
-    matched with an equi-join, so no per-row dictionary lookup runs in Python.
+    Substrings of the lengths that dictionary words have are matched with an
+    equi-join, so no per-row dictionary lookup runs in Python.
     """
-    runs = df.withColumn("__run_id", F.monotonically_increasing_id()).select(
-        "*", F.posexplode(keyword_array(F.col(text))).alias("__pos", "__run"))
-    is_cjk = F.col("__run").rlike(CJK_PATTERN)
-    plain = runs.where(~is_cjk).withColumn(out, F.col("__run"))
-    cjk = runs.where(is_cjk)
+    words = dictionary.select(F.col(word).alias("__sub")).where(F.length("__sub") > 0).distinct()
+    lengths = sorted(r.n for r in words.select(F.length("__sub").alias("n")).distinct().collect())
+    runs = df.withColumn("__run_id", F.monotonically_increasing_id()).select("*", F.posexplode(
+        F.regexp_extract_all(F.lower(F.col(text)), F.lit(SCRIPT_PATTERN), F.lit(0))).alias("__pos", "__run"))
+    is_han = F.col("__run").rlike(HAN_PATTERN)
+    plain = runs.where(~is_han).withColumn(out, F.col("__run"))
+    han = runs.where(is_han)
     n = F.length("__run")
-    subs = (cjk.withColumn("__start", F.explode(F.sequence(F.lit(1), n)))
-               .withColumn("__len", F.explode(F.sequence(F.lit(1), F.least(F.lit(max_len), n - F.col("__start") + 1))))
-               .withColumn("__sub", F.substring(F.col("__run"), F.col("__start"), F.col("__len"))))
-    words = dictionary.select(F.col(word).alias("__sub")).distinct()
+    subs = (han.withColumn("__len", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>"))).where(F.col("__len") <= n)
+               .withColumn("__start", F.explode(F.sequence(F.lit(1), n - F.col("__len") + 1)))
+               .withColumn("__sub", F.col("__run").substr(F.col("__start"), F.col("__len"))))
     found = subs.join(words, "__sub", "inner").withColumn(out, F.col("__sub"))
-    hit_runs = found.select("__run_id", "__pos").distinct()
-    missed = cjk.join(hit_runs, ["__run_id", "__pos"], "left_anti").withColumn(out, F.col("__run"))
+    covered = found.groupBy("__run_id", "__pos").agg(F.array_distinct(F.flatten(F.collect_list(
+        F.sequence("__start", F.col("__start") + F.col("__len") - 1)))).alias("__covered"))
+    letters = F.transform(F.sequence(F.lit(1), n), lambda i: F.when(
+        F.array_contains(F.coalesce("__covered", F.array().cast("array<int>")), i), " ").otherwise(F.col("__run").substr(i, F.lit(1))))
+    left = han.join(covered, ["__run_id", "__pos"], "left").withColumn(
+        out, F.explode(F.regexp_extract_all(F.array_join(letters, ""), F.lit(r"\S+"), F.lit(0))))
     cols = df.columns + [out]
-    return plain.select(*cols).unionByName(found.select(*cols)).unionByName(missed.select(*cols))
+    return plain.select(*cols).unionByName(found.select(*cols)).unionByName(left.select(*cols))

@@ -31,14 +31,25 @@ def ntz_from_millis(millis: Column) -> Column:
     return F.timestamp_add("MILLISECOND", millis, _epoch_ntz())
 
 
+def _zone_free(time: Column, fmt: str) -> Column:
+    """Text of a ``timestamp_ntz``.
+
+    ``date_format`` goes through the session's time zone and moves times that
+    summer time skips there; a cast does not.
+    """
+    if fmt in (DATETIME_FORMAT, DATE_FORMAT):
+        return F.substring(time.cast("string"), 1, len(fmt))
+    return F.date_format(time, fmt)
+
+
 def format_seconds(seconds: Column, fmt: str = DATETIME_FORMAT) -> Column:
     """Epoch seconds rendered as UTC text, ``yyyy-MM-dd HH:mm:ss`` by default."""
-    return F.date_format(ntz_from_seconds(seconds), fmt)
+    return _zone_free(ntz_from_seconds(seconds), fmt)
 
 
 def format_millis(millis: Column, fmt: str = DATETIME_FORMAT) -> Column:
     """Epoch milliseconds rendered as UTC text."""
-    return F.date_format(ntz_from_millis(millis), fmt)
+    return _zone_free(ntz_from_millis(millis), fmt)
 
 
 def utc_day_of_millis(millis: Column) -> Column:

@@ -36,20 +36,27 @@ ELEMENTS = ArrayType(MapType(_S, _S))
 LOG_SCHEMA = StructType([
     StructField("common", COMMON), StructField("page", PAGE), StructField("start", START),
     StructField("err", ERR), StructField("displays", ELEMENTS), StructField("actions", ELEMENTS),
-    StructField("ts", LongType()), StructField("_corrupt", _S),
+    StructField("ts", LongType()),
 ])
+_FIELDS = ArrayType(StructType([StructField(f.name, _S) for f in LOG_SCHEMA]))
 
 
 def parse_logs(records: DataFrame) -> DataFrame:
     """Parse log values; adds ``log`` (the parsed struct) and ``clean``.
 
-    Invalid JSON fills the corrupt-record field; ``{}`` and logs whose
-    ``common`` is missing or null are dirty too.
+    A log is clean when its value is one JSON object whose ``common`` is an
+    object.  The value is read as an array of one element, so that text after
+    the object shows.  Each field is then parsed on its own: one of the wrong
+    type becomes null and takes nothing else with it.
     """
-    parsed = records.withColumn(
-        "log", F.from_json(F.col("value"), LOG_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}))
-    clean = F.col("value").isNotNull() & F.col("log").isNotNull() & F.col("log._corrupt").isNull() & F.col("log.common").isNotNull()
-    return parsed.withColumn("clean", F.coalesce(clean, F.lit(False)))
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), _FIELDS, strict)
+    parsed = records.withColumn("__log", listed)
+    text = lambda name: F.get("__log", F.lit(0))[name]
+    fields = [(text(f.name).try_cast("long") if f.name == "ts" else F.from_json(text(f.name), f.dataType, strict)).alias(
+        f.name) for f in LOG_SCHEMA]
+    clean = (F.size("__log") == 1) & F.ltrim(text("common")).startswith("{")
+    return parsed.withColumns({"log": F.struct(*fields), "clean": F.coalesce(clean, F.lit(False))}).drop("__log")
 
 
 def log_records(spark: SparkSession, root: str) -> DataFrame:
@@ -134,10 +141,10 @@ def page_log_detail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_logs_for_split(spark: SparkSession, root: str) -> DataFrame:
-    """Page output of the split: the page log with ``displays`` and ``actions`` removed, ``common`` kept a struct."""
+    """Page output of the split: the page log with ``displays``, ``actions`` and ``err`` removed, ``common`` kept a struct."""
     p = _page_logs(repaired_logs(spark, root))
     return p.select("partition", "offset", F.col("log.common").withField("is_new", F.col("is_new")).alias("common"),
-                    F.col("log.page").alias("page"), F.col("log.err").alias("err"), "ts")
+                    F.col("log.page").alias("page"), "ts")
 
 
 def start_logs(spark: SparkSession, root: str) -> DataFrame:

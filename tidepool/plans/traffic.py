@@ -123,19 +123,19 @@ def visitors_by_channel_from_summary(summary: DataFrame, day: str) -> DataFrame:
 
 
 def catalogue_words(spark: SparkSession, root: str) -> DataFrame:
-    """A segmentation dictionary derived from the shop catalogue: the CJK runs of SKU, SPU and category names."""
-    from tidepool.functions.keywords import CJK_PATTERN, keyword_array
+    """A segmentation dictionary derived from the shop catalogue: the Han runs of SKU, SPU, brand and category names."""
+    from tidepool.functions.keywords import HAN_PATTERN
     from tidepool.plans.trade import changes
 
     names = changes(spark, root).where(F.col("table").isin("sku_info", "spu_info", "base_category1", "base_category2",
                                                            "base_category3", "base_trademark"))
     text = F.coalesce(F.col("data")["sku_name"], F.col("data")["spu_name"], F.col("data")["name"], F.col("data")["tm_name"])
-    runs = names.select(F.explode(keyword_array(text)).alias("word"))
-    return runs.where(F.col("word").rlike(CJK_PATTERN)).distinct()
+    runs = F.regexp_extract_all(text, F.lit(f"{HAN_PATTERN}+"), F.lit(0))
+    return names.select(F.explode(runs).alias("word")).distinct()
 
 
 def keyword_segmentation_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    """Keyword summary with dictionary segmentation: CJK search runs are cut into every catalogue word they contain."""
+    """Keyword summary with dictionary segmentation: Han search runs are cut into every catalogue word they contain."""
     from tidepool.functions.keywords import split_keywords_with_dictionary
 
     pages = distinct_page_logs(spark, root)
