@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 20
@@ -11,11 +11,14 @@ BUCKETS = 1 << 20
 def sieve(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``key`` may be in the one column of ``wanted``; an exact join must follow.
 
-    Keys are hashed into ``BUCKETS`` numbers.  The numbers that occur are
-    broadcast: at most ``BUCKETS`` rows, however many keys there are.  With
-    very many keys the sieve lets everything pass, and the join does the work.
+    Keys are hashed into ``BUCKETS`` numbers, twice, and the numbers that occur
+    are broadcast: at most ``2 * BUCKETS`` rows, however many keys there are.
+    With very many keys the sieve lets everything pass, and the join does the work.
     """
-    number = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(BUCKETS)).cast("int")
-    found = wanted.select(F.pmod(F.xxhash64(F.col(wanted.columns[0]).cast("long")), F.lit(BUCKETS)).cast(
-        "int").alias("__number")).distinct()
-    return df.withColumn("__number", number).join(F.broadcast(found), "__number", "left_semi").drop("__number")
+    def number(column: str, seed: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("long"), F.lit(seed)), F.lit(BUCKETS)).cast("int").alias("__number")
+
+    for seed in (1, 2):
+        found = wanted.select(number(wanted.columns[0], seed)).distinct()
+        df = df.withColumn("__number", number(key, seed)).join(F.broadcast(found), "__number", "left_semi").drop("__number")
+    return df
