@@ -49,3 +49,15 @@ def test_time_text_ignores_summer_time_of_the_session(spark):
 def test_topic_records_write_nulls(spark):
     row = topic_records(spark.createDataFrame([(1, None)], "id int, name string"), ["id"]).first()
     assert (row.key, row.value) == ('{"id":1}', '{"id":1,"name":null}')
+
+
+def test_changes_keep_number_spelling(spark):
+    from tidepool.sources.changelog import parse_change_log
+    # Made-up changes; a text with escaped quotes and digits must stay as it is.
+    value = ('{"database":"d","table":"t","type":"insert","ts":17,"data":'
+             '{"id":-3,"a":10.50,"b":12345678.90,"c":1E+5,"d":"x\\"7, 8","e":null,"f":true}}')
+    rows = [(0, 1, value), (0, 2, value), (0, 3, value.replace('"t"', '"u"')), (0, 4, "{"), (0, 5, None)]
+    records = spark.createDataFrame(rows, "partition int, offset long, value string")
+    row, = parse_change_log(records, ["t"]).collect()
+    assert (row.offset, row.ts) == (1, 17)
+    assert row.data == {"id": "-3", "a": "10.50", "b": "12345678.90", "c": "1E+5", "d": 'x"7, 8', "e": None, "f": "true"}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tidepool.plans import seismic
 from tidepool.streaming import jobs as streaming_jobs
-from tidepool.plans import clicks, dimensions, logs, sensors, text, topics, trade, traffic
+from tidepool.plans import clicks, dimensions, logs, reports, sensors, text, topics, trade, traffic
 
 JOBS = {
     "parse_sensor_lines": sensors.parse_sensor_lines,
@@ -95,4 +95,11 @@ JOBS = {
     "segy_rejects": seismic.segy_rejects,
     "interval_join_on_time": sensors.interval_join_on_time,
     "late_data_window_counts": sensors.late_data_window_counts,
+    "business_table_history": dimensions.business_table_history,
+    "order_lifecycle": reports.order_lifecycle,
+    "province_order_window": reports.province_order_window,
+    "product_conversion": reports.product_conversion,
+    "visitor_retention": reports.visitor_retention,
+    "similar_items": clicks.similar_items,
+    "window_count_refires": sensors.window_count_refires,
 }

@@ -68,13 +68,16 @@ def _flat(clean: DataFrame) -> DataFrame:
             .withColumn("ts", F.col("log.ts")).withColumn("day", utc_day_of_millis(F.col("ts"))))
 
 
-def clean_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Clean logs with flat ``mid, ts, day`` columns next to the parsed ``log``, landed once.
+def clean_logs(spark: SparkSession, root: str, distinct: bool = False) -> DataFrame:
+    """Clean logs with flat ``mid, ts, day`` columns next to the parsed ``log``.
 
-    The JSON is parsed once; the first-visit repair and the outputs read the
-    landed table.
+    With ``distinct``, identical record values count once (the earliest copy
+    by partition and offset).
     """
-    return land(_flat(parse_logs(log_records(spark, root)).where("clean")), "clean_logs")
+    records = log_records(spark, root)
+    if distinct:
+        records = distinct_values(records.where(F.col("value").isNotNull()), "value", ["partition", "offset"])
+    return _flat(parse_logs(records).where("clean"))
 
 
 def first_visit_days(clean: DataFrame) -> DataFrame:
@@ -98,7 +101,8 @@ def repair_new_visitor(clean: DataFrame) -> DataFrame:
 
 
 def repaired_logs(spark: SparkSession, root: str) -> DataFrame:
-    return repair_new_visitor(clean_logs(spark, root))
+    """Clean logs with the repaired flag; landed, since the repair reads them twice."""
+    return repair_new_visitor(land(clean_logs(spark, root), "clean_logs"))
 
 
 def behaviour_log_split(spark: SparkSession, root: str) -> DataFrame:
@@ -126,9 +130,9 @@ def _page_logs(repaired: DataFrame) -> DataFrame:
     return repaired.where(F.col("log.start").isNull())
 
 
-def page_log_detail(spark: SparkSession, root: str) -> DataFrame:
+def page_views(repaired: DataFrame) -> DataFrame:
     """Page-view fact: a flat row per clean page log, arrays removed, flag repaired."""
-    p = _page_logs(repaired_logs(spark, root))
+    p = _page_logs(repaired)
     c = "log.common."
     g = "log.page."
     return p.select(
@@ -140,32 +144,42 @@ def page_log_detail(spark: SparkSession, root: str) -> DataFrame:
         F.col(g + "during_time").alias("during_time"), "ts")
 
 
-def page_logs_for_split(spark: SparkSession, root: str) -> DataFrame:
+def page_log_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Job of :func:`page_views`."""
+    return page_views(repaired_logs(spark, root))
+
+
+def page_output(repaired: DataFrame) -> DataFrame:
     """Page output of the split: the page log with ``displays``, ``actions`` and ``err`` removed, ``common`` kept a struct."""
-    p = _page_logs(repaired_logs(spark, root))
+    p = _page_logs(repaired)
     return p.select("partition", "offset", F.col("log.common").withField("is_new", F.col("is_new")).alias("common"),
                     F.col("log.page").alias("page"), "ts")
 
 
-def start_logs(spark: SparkSession, root: str) -> DataFrame:
+def start_output(repaired: DataFrame) -> DataFrame:
     """Start output of the split: logs with a ``start`` object, ``err`` removed."""
-    p = repaired_logs(spark, root).where(F.col("log.start").isNotNull())
+    p = repaired.where(F.col("log.start").isNotNull())
     return p.select("partition", "offset", F.col("log.common").withField("is_new", F.col("is_new")).alias("common"),
                     F.col("log.start").alias("start"), "ts")
 
 
-def display_detail(spark: SparkSession, root: str) -> DataFrame:
+def displays(clean: DataFrame) -> DataFrame:
     """Exposure fact: one row per display element of a page log, with page id and the log's time."""
-    p = _page_logs(clean_logs(spark, root)).where(F.col("log.displays").isNotNull())
+    p = _page_logs(clean).where(F.col("log.displays").isNotNull())
     e = p.select("partition", "offset", "mid", F.col("log.page.page_id").alias("page_id"), "ts",
                  F.posexplode("log.displays").alias("idx", "el"))
     return e.select("partition", "offset", F.col("idx").cast("int"), "mid", "page_id", "ts",
                     *[F.col("el")[k].alias(k) for k in ("display_type", "item", "item_type", "order", "pos_id")])
 
 
-def action_detail(spark: SparkSession, root: str) -> DataFrame:
+def display_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Job of :func:`displays`."""
+    return displays(clean_logs(spark, root))
+
+
+def actions(clean: DataFrame) -> DataFrame:
     """User action fact: one row per action element with the action's own time (not the log's)."""
-    p = _page_logs(clean_logs(spark, root)).where(F.col("log.actions").isNotNull())
+    p = _page_logs(clean).where(F.col("log.actions").isNotNull())
     e = p.select("partition", "offset", "mid", F.col("log.common.uid").alias("uid"),
                  F.col("log.page.page_id").alias("page_id"), F.posexplode("log.actions").alias("idx", "el"))
     return e.select("partition", "offset", F.col("idx").cast("int"), "mid", "uid", "page_id",
@@ -174,23 +188,35 @@ def action_detail(spark: SparkSession, root: str) -> DataFrame:
                     F.col("el")["ts"].try_cast("bigint").alias("ts"))
 
 
-def error_log_detail(spark: SparkSession, root: str) -> DataFrame:
+def action_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Job of :func:`actions`."""
+    return actions(clean_logs(spark, root))
+
+
+def errors(clean: DataFrame) -> DataFrame:
     """Error fact: a copy of every clean log with ``err``, start or page alike."""
-    p = clean_logs(spark, root).where(F.col("log.err").isNotNull())
+    p = clean.where(F.col("log.err").isNotNull())
     is_start = F.col("log.start").isNotNull()
     return p.select("partition", "offset", "mid", F.when(is_start, "start").otherwise("page").alias("kind"),
                     F.when(~is_start, F.col("log.page.page_id")).alias("page_id"),
                     F.col("log.err.error_code").alias("error_code"), F.col("log.err.msg").alias("msg"), "ts")
 
 
+def error_log_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Job of :func:`errors`."""
+    return errors(clean_logs(spark, root))
+
+
 # --- page logs, visitors and bounces -------------------------------------------------------
 
 def distinct_page_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Page logs with identical record values counted once (the earliest copy by partition, offset)."""
-    recs = log_records(spark, root).where(F.col("value").isNotNull())
-    once = distinct_values(recs, "value", ["partition", "offset"])
-    clean = repair_new_visitor(land(_flat(parse_logs(once).where("clean")), "distinct_clean_logs"))
-    pages = _page_logs(clean).select(
+    """Page logs with identical record values counted once, landed for the facts that share them."""
+    return land(flat_pages(land(clean_logs(spark, root, distinct=True), "distinct_clean_logs")), "distinct_page_logs")
+
+
+def flat_pages(clean: DataFrame) -> DataFrame:
+    """Page logs as flat rows, with the repaired flag and whether the page is an entry page."""
+    return _page_logs(repair_new_visitor(clean)).select(
         "partition", "offset", "mid", "ts", "day", "is_new",
         F.col("log.common.uid").alias("uid"), F.col("log.common.ch").alias("ch"),
         F.col("log.common.ar").alias("ar"), F.col("log.common.vc").alias("vc"),
@@ -198,7 +224,6 @@ def distinct_page_logs(spark: SparkSession, root: str) -> DataFrame:
         F.col("log.page.item").alias("item"), F.col("log.page.item_type").alias("item_type"),
         F.col("log.page.during_time").alias("during_time"),
         F.col("log.page.last_page_id").isNull().alias("is_entry"))
-    return land(pages, "distinct_page_logs")
 
 
 def unique_visitors(pages: DataFrame) -> DataFrame:
@@ -209,10 +234,12 @@ def unique_visitors(pages: DataFrame) -> DataFrame:
     return first.withColumn("dt", utc_date_of_millis(F.col("ts")))
 
 
+VISITOR_COLS = ("mid", "dt", "ts", "partition", "offset", "uid", "ch", "ar", "vc", "is_new")
+
+
 def unique_visitor_detail(spark: SparkSession, root: str) -> DataFrame:
     """Unique-visitor fact: the first entry page of each device per day."""
-    uv = unique_visitors(distinct_page_logs(spark, root))
-    return uv.select("mid", "dt", "ts", "partition", "offset", "uid", "ch", "ar", "vc", "is_new")
+    return unique_visitors(distinct_page_logs(spark, root)).select(*VISITOR_COLS)
 
 
 def bounces(pages: DataFrame, within_ms: int = 10_000) -> DataFrame:
@@ -221,7 +248,9 @@ def bounces(pages: DataFrame, within_ms: int = 10_000) -> DataFrame:
     return nxt.where(F.col("is_entry") & (F.col("next_ts").isNull() | F.col("next_is_entry")))
 
 
+BOUNCE_COLS = ("partition", "offset", "mid", "ts", "page_id", "ch", "ar", "vc", "is_new")
+
+
 def bounce_detail(spark: SparkSession, root: str) -> DataFrame:
     """Bounce fact: entry pages not followed by a further page of the visit within 10 seconds."""
-    b = bounces(distinct_page_logs(spark, root))
-    return b.select("partition", "offset", "mid", "ts", "page_id", "ch", "ar", "vc", "is_new")
+    return bounces(distinct_page_logs(spark, root)).select(*BOUNCE_COLS)

@@ -324,6 +324,12 @@ def threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
             .where(F.col("vc") > F.col("threshold")))
 
 
+def window_count_refires(spark: SparkSession, root: str) -> DataFrame:
+    """Every 10-second window count: the first at closing, then one per reading accepted late."""
+    classified = lateness.classify_lateness(readings(spark, root), "seq", "ts", size=10, delay=3, allowed=2)
+    return lateness.window_firings(classified, "id", "seq")
+
+
 def late_data_classify(spark: SparkSession, root: str) -> DataFrame:
     """On time, refire or late under a 3-second watermark delay and 2 seconds of allowed lateness."""
     r = readings(spark, root)

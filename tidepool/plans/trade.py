@@ -24,10 +24,17 @@ MONEY = "decimal(18,2)"
 SHOP = "shop"
 
 
-def changes(spark: SparkSession, root: str) -> DataFrame:
-    """The change log, identical values once, landed by table so each branch reads only its table."""
-    parsed = parse_change_log(read_topic(spark, root, "db_change_records"))
-    return land(parsed.where(F.col("table").isNotNull()), "changes", "table")
+ORDER_TABLES = ("order_detail", "order_info", "order_detail_activity", "order_detail_coupon")
+
+
+def changes(spark: SparkSession, root: str, *tables: str) -> DataFrame:
+    """Changes of ``tables`` (all when none is named), identical values once."""
+    return parse_change_log(read_topic(spark, root, "db_change_records"), tables)
+
+
+def landed_changes(spark: SparkSession, root: str, *tables: str) -> DataFrame:
+    """The same, written once by table, for jobs in which several branches read them."""
+    return land(changes(spark, root, *tables).where(F.col("table").isNotNull()), "changes", "table")
 
 
 def dictionary(spark: SparkSession, root: str) -> DataFrame:
@@ -69,47 +76,72 @@ def cart_adds(ch: DataFrame, dic: DataFrame) -> DataFrame:
 
 def cart_add_detail(spark: SparkSession, root: str) -> DataFrame:
     """Cart-add fact."""
-    return cart_adds(changes(spark, root), dictionary(spark, root))
+    return cart_adds(changes(spark, root, "cart_info"), dictionary(spark, root))
 
 
-def coupon_claim_detail(spark: SparkSession, root: str) -> DataFrame:
+def coupon_claims(ch: DataFrame) -> DataFrame:
     """Coupon claims: inserted ``coupon_use`` rows, dated by claim time."""
-    c = select_changes(changes(spark, root), "coupon_use", ["insert"])
+    c = select_changes(ch, "coupon_use", ["insert"])
     return c.select(*_text("id", "coupon_id", "user_id"), date_text(data("get_time")).alias("date_id"),
                     data("get_time").alias("get_time"), "ts")
 
 
-def coupon_order_detail(spark: SparkSession, root: str) -> DataFrame:
+def coupon_claim_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Job of :func:`coupon_claims`."""
+    return coupon_claims(changes(spark, root, "coupon_use"))
+
+
+def coupon_orders(ch: DataFrame) -> DataFrame:
     """Coupons put on an order: status changed from got (1401) to in use (1402)."""
-    c = select_changes(changes(spark, root), "coupon_use").where(column_transition("coupon_status", "1402", "1401"))
+    c = select_changes(ch, "coupon_use").where(column_transition("coupon_status", "1402", "1401"))
     return c.select(*_text("id", "coupon_id", "user_id", "order_id"), date_text(data("using_time")).alias("date_id"),
                     data("using_time").alias("order_time"), "ts")
 
 
-def coupon_payment_detail(spark: SparkSession, root: str) -> DataFrame:
+def coupon_order_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Job of :func:`coupon_orders`."""
+    return coupon_orders(changes(spark, root, "coupon_use"))
+
+
+def coupon_payments(ch: DataFrame) -> DataFrame:
     """Coupons paid with an order: every update of a coupon that carries a used time."""
-    c = select_changes(changes(spark, root), "coupon_use", ["update"]).where(data("used_time").isNotNull())
+    c = select_changes(ch, "coupon_use", ["update"]).where(data("used_time").isNotNull())
     return c.select(*_text("id", "coupon_id", "user_id", "order_id"), date_text(data("used_time")).alias("date_id"),
                     data("used_time").alias("payment_time"), "ts")
 
 
-def favorite_add_detail(spark: SparkSession, root: str) -> DataFrame:
+def coupon_payment_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Job of :func:`coupon_payments`."""
+    return coupon_payments(changes(spark, root, "coupon_use"))
+
+
+def favorite_adds(ch: DataFrame) -> DataFrame:
     """Favourite adds: inserts, and updates that leave the favourite active."""
-    c = select_changes(changes(spark, root), "favor_info")
+    c = select_changes(ch, "favor_info")
     c = c.where((F.col("type") == "insert") | ((F.col("type") == "update") & (data("is_cancel") == "0")))
     return c.select(*_text("id", "user_id", "sku_id"), date_text(data("create_time")).alias("date_id"),
                     data("create_time").alias("create_time"), "ts")
 
 
-def comment_detail(spark: SparkSession, root: str) -> DataFrame:
+def favorite_add_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Job of :func:`favorite_adds`."""
+    return favorite_adds(changes(spark, root, "favor_info"))
+
+
+def comments(ch: DataFrame, dic: DataFrame) -> DataFrame:
     """Product comments with the appraisal name."""
-    c = select_changes(changes(spark, root), "comment_info", ["insert"])
-    named = _named(c, dictionary(spark, root), data("appraise"), "appraise_name")
+    c = select_changes(ch, "comment_info", ["insert"])
+    named = _named(c, dic, data("appraise"), "appraise_name")
     return named.select(*_text("id", "user_id", "sku_id", "order_id"), date_text(data("create_time")).alias("date_id"),
                         data("create_time").alias("create_time"), data("appraise").alias("appraise_code"),
                         "appraise_name", "ts")
 
 
+def comment_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Job of :func:`comments`."""
+    return comments(changes(spark, root, "comment_info"), dictionary(spark, root))
+
+
 def registrations(ch: DataFrame) -> DataFrame:
     """Inserted users (bootstrap rows are existing users, not registrations)."""
     c = select_changes(ch, "user_info", ["insert"])
@@ -119,7 +151,7 @@ def registrations(ch: DataFrame) -> DataFrame:
 
 def user_register_detail(spark: SparkSession, root: str) -> DataFrame:
     """Registration fact."""
-    return registrations(changes(spark, root))
+    return registrations(changes(spark, root, "user_info"))
 
 
 def _window_counts(df: DataFrame, seconds: Column, name: str, size: int = 10) -> DataFrame:
@@ -130,7 +162,7 @@ def _window_counts(df: DataFrame, seconds: Column, name: str, size: int = 10) ->
 
 def user_register_window(spark: SparkSession, root: str) -> DataFrame:
     """Registrations per 10-second window of creation time (UTC)."""
-    r = registrations(changes(spark, root))
+    r = registrations(changes(spark, root, "user_info"))
     return _window_counts(r, parse_utc_seconds(F.col("create_time")), "register_ct")
 
 
@@ -212,7 +244,7 @@ FACT_COLS = ("id", "order_id", "user_id", "sku_id", "sku_name", "order_price", "
 
 def order_preprocess(spark: SparkSession, root: str) -> DataFrame:
     """Wide order table."""
-    return order_wide(changes(spark, root), dictionary(spark, root)).select(*WIDE_COLS)
+    return order_wide(landed_changes(spark, root, *ORDER_TABLES), dictionary(spark, root)).select(*WIDE_COLS)
 
 
 def order_details(wide: DataFrame) -> DataFrame:
@@ -222,18 +254,23 @@ def order_details(wide: DataFrame) -> DataFrame:
 
 def order_detail_fact(spark: SparkSession, root: str) -> DataFrame:
     """Order-detail fact: one row per ordered line at order creation."""
-    return order_details(order_wide(changes(spark, root), dictionary(spark, root))).select(*FACT_COLS)
+    return order_details(order_wide(landed_changes(spark, root, *ORDER_TABLES), dictionary(spark, root))).select(*FACT_COLS)
 
 
-def order_cancel_detail(spark: SparkSession, root: str) -> DataFrame:
+def order_cancels(ch: DataFrame, dic: DataFrame) -> DataFrame:
     """Order lines of orders whose status changed to cancelled (1003)."""
-    wide = order_wide(changes(spark, root), dictionary(spark, root))
+    wide = order_wide(ch, dic)
     c = wide.where((F.col("type") == "update") & F.col("old")["order_status"].isNotNull()
                    & (F.col("order_status") == "1003"))
     cols = [c_ for c_ in FACT_COLS if c_ not in ("create_time", "split_total_amount")]
     return c.select(*cols, F.col("operate_time").alias("cancel_time"), "split_total_amount")
 
 
+def order_cancel_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Job of :func:`order_cancels`."""
+    return order_cancels(landed_changes(spark, root, *ORDER_TABLES), dictionary(spark, root))
+
+
 def payments(ch: DataFrame, details: DataFrame, dic: DataFrame, within: int = 905) -> DataFrame:
     """Successful payments joined to the order's detail rows paid within ``within`` seconds, one row per detail.
 
@@ -264,15 +301,13 @@ def payments(ch: DataFrame, details: DataFrame, dic: DataFrame, within: int = 90
 
 def payment_success_detail(spark: SparkSession, root: str) -> DataFrame:
     """Paid order lines, upserted by detail id."""
-    ch = changes(spark, root)
+    ch = landed_changes(spark, root, *ORDER_TABLES, "payment_info")
     dic = dictionary(spark, root)
     return payments(ch, order_details(order_wide(ch, dic)), dic)
 
 
-def order_refund_detail(spark: SparkSession, root: str) -> DataFrame:
+def order_refunds(ch: DataFrame, dic: DataFrame) -> DataFrame:
     """Refund requests joined to the order change that marked them (status 1005)."""
-    ch = changes(spark, root)
-    dic = dictionary(spark, root)
     refunds = select_changes(ch, "order_refund_info", ["insert"])
     orders = select_changes(ch, "order_info").where(column_transition("order_status", "1005")).select(
         data("id").alias("__oid"), data("province_id").alias("province_id"))
@@ -286,10 +321,13 @@ def order_refund_detail(spark: SparkSession, root: str) -> DataFrame:
         data("refund_reason_txt").alias("refund_reason_txt"), _int("refund_num"), _money("refund_amount"), "ts")
 
 
-def refund_payment_success(spark: SparkSession, root: str) -> DataFrame:
+def order_refund_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Job of :func:`order_refunds`."""
+    return order_refunds(landed_changes(spark, root, "order_refund_info", "order_info"), dictionary(spark, root))
+
+
+def refund_payments(ch: DataFrame, dic: DataFrame) -> DataFrame:
     """Completed refund payments (0702) joined to the refunded order change (1006) and the refund request."""
-    ch = changes(spark, root)
-    dic = dictionary(spark, root)
     rp = select_changes(ch, "refund_payment").where(data("refund_status") == "0702")
     orders = select_changes(ch, "order_info").where(column_transition("order_status", "1006")).select(
         data("id").alias("__oid"), data("user_id").alias("user_id"), data("province_id").alias("province_id"))
@@ -302,3 +340,8 @@ def refund_payment_success(spark: SparkSession, root: str) -> DataFrame:
                     "province_id", data("payment_type").alias("payment_type_code"), "payment_type_name",
                     date_text(data("callback_time")).alias("date_id"), data("callback_time").alias("callback_time"),
                     "refund_num", data("total_amount").try_cast(MONEY).alias("refund_amount"), "ts")
+
+
+def refund_payment_success(spark: SparkSession, root: str) -> DataFrame:
+    """Job of :func:`refund_payments`."""
+    return refund_payments(landed_changes(spark, root, "refund_payment", "order_info", "order_refund_info"), dictionary(spark, root))

@@ -127,8 +127,8 @@ def catalogue_words(spark: SparkSession, root: str) -> DataFrame:
     from tidepool.functions.keywords import HAN_PATTERN
     from tidepool.plans.trade import changes
 
-    names = changes(spark, root).where(F.col("table").isin("sku_info", "spu_info", "base_category1", "base_category2",
-                                                           "base_category3", "base_trademark"))
+    names = changes(spark, root, "sku_info", "spu_info", "base_category1", "base_category2", "base_category3",
+                    "base_trademark")
     text = F.coalesce(F.col("data")["sku_name"], F.col("data")["spu_name"], F.col("data")["name"], F.col("data")["tm_name"])
     runs = F.regexp_extract_all(text, F.lit(f"{HAN_PATTERN}+"), F.lit(0))
     return names.select(F.explode(runs).alias("word")).distinct()

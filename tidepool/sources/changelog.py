@@ -3,8 +3,8 @@
 Maxwell puts every business table in one topic as
 ``{database, table, type, ts, xid, commit, data, old}``; ``data`` is the row
 after the change and ``old`` the previous values of the changed columns.
-Both maps are read as ``map<string,string>`` so each value keeps its JSON
-text.  Debezium records carry ``before``/``after`` row images and an ``op``
+Both maps are read as ``map<string,string>``; numbers are quoted first, so
+that each keeps its spelling (``10.50`` stays ``10.50``).  Debezium records carry ``before``/``after`` row images and an ``op``
 code; they are normalised to the same envelope.
 """
 
@@ -14,31 +14,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from tidepool.operators.dedup import distinct_values
 
 _S = StringType()
 MAXWELL_SCHEMA = StructType([
-    StructField("database", _S), StructField("table", _S), StructField("type", _S),
-    StructField("ts", LongType()), StructField("xid", LongType()), StructField("commit", BooleanType()),
+    StructField("database", _S), StructField("table", _S), StructField("type", _S), StructField("ts", _S),
     StructField("data", MapType(_S, _S)), StructField("old", MapType(_S, _S)),
 ])
+# A number outside of texts: skip everything else, texts as a whole, from the end of the last match.
+_NUMBER = r'\G((?:[^"\-0-9]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
 
 
-def parse_change_log(records: DataFrame, distinct: bool = True) -> DataFrame:
+def parse_change_log(records: DataFrame, tables: Sequence[str] = (), distinct: bool = True) -> DataFrame:
     """Maxwell JSON values into ``partition, offset, database, table, type, ts, data, old``.
 
-    With ``distinct`` (the default), records with identical values count
-    once: the copy earliest by (partition, offset) is kept, so replayed
-    blocks do not repeat changes.
+    Only changes of ``tables`` are returned (all when empty); they are picked
+    before anything is shuffled.  With ``distinct`` (the default), records with
+    identical values count once: the copy earliest by (partition, offset) is
+    kept, so replayed blocks do not repeat changes.
     """
     recs = records.where(F.col("value").isNotNull())
+    if tables:
+        recs = recs.where(F.from_json("value", "table string")["table"].isin(*tables))
     if distinct:
         recs = distinct_values(recs, "value", ["partition", "offset"])
-    p = recs.withColumn("__m", F.from_json(F.col("value"), MAXWELL_SCHEMA))
-    return p.where(F.col("__m").isNotNull()).select(
-        "partition", "offset", *[F.col(f"__m.{c}").alias(c) for c in ("database", "table", "type", "ts", "data", "old")])
+    spelled = F.regexp_replace("value", _NUMBER, '$1"$2"')
+    p = recs.withColumn("__m", F.from_json(spelled, MAXWELL_SCHEMA)).where(F.col("__m").isNotNull())
+    return p.select("partition", "offset", "__m.database", "__m.table", "__m.type",
+                    F.col("__m.ts").try_cast("long").alias("ts"), "__m.data", "__m.old")
 
 
 def select_changes(changes: DataFrame, table: str, types: Sequence[str] | None = None,
