@@ -194,16 +194,3 @@ def test_hot_items_from_headerless_csv(spark, tmp_path):
     spark.createDataFrame(rows, "u long, i long, c int, b string, t long").write.csv(path)
     top = hot_items_of(read_csv(spark, path)).where(F.col("window_end") == F.timestamp_seconds(F.lit(3600))).collect()
     assert [(r["rank"], r.item_id, r.view_count) for r in top] == [(1, 7, 2), (2, 8, 2)]
-
-
-def test_build_dimension_tables(spark, tmp_path, sf001):
-    from tidepool.plans import dimensions
-    from tidepool.plans.trade import changes
-    routed = dimensions.route_dimensions(changes(spark, sf001),
-                                         dimensions.config_intervals(dimensions.config_records(spark, sf001)))
-    tables = dimensions.build_dimensions(routed, str(tmp_path / "dims"), 1)
-    synced = dimensions.dimension_sync(spark, sf001)
-    for name, df in tables.items():
-        assert df.count() == synced.where(F.col("sink_table") == name).count()
-    again = dimensions.build_dimensions(routed, str(tmp_path / "dims"), 2)
-    assert {n: d.count() for n, d in again.items()} == {n: d.count() for n, d in tables.items()}

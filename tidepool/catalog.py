@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from tidepool.plans import seismic
 from tidepool.streaming import jobs as streaming_jobs
-from tidepool.plans import clicks, dimensions, logs, reports, sensors, text, topics, trade, traffic
+from tidepool.streaming import warehouse as warehouse_streams
+from tidepool.plans import clicks, dimensions, logs, reports, sensors, text, topics, trade, traffic, warehouse
 
 JOBS = {
     "parse_sensor_lines": sensors.parse_sensor_lines,
@@ -89,6 +90,10 @@ JOBS = {
     "word_count_streaming": streaming_jobs.word_count_streaming,
     "log_relay_exactly_once": streaming_jobs.log_relay_exactly_once,
     "dated_file_sink": streaming_jobs.dated_file_sink,
+    "running_sum_streaming": warehouse_streams.running_sum_streaming,
+    "unique_visitor_streaming": warehouse_streams.unique_visitor_streaming,
+    "traffic_dashboard_streaming": warehouse_streams.traffic_dashboard_streaming,
+    "brand_sales_streaming": warehouse_streams.brand_sales_streaming,
     "keyword_segmentation_dictionary": traffic.keyword_segmentation_dictionary,
     "quarantined_sensor_lines": sensors.quarantined_lines,
     "dirty_logs": logs.dirty_logs,
@@ -102,4 +107,5 @@ JOBS = {
     "visitor_retention": reports.visitor_retention,
     "similar_items": clicks.similar_items,
     "window_count_refires": sensors.window_count_refires,
+    "warehouse_daily_load": warehouse.warehouse_daily_load,
 }

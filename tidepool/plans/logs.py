@@ -14,7 +14,7 @@ display and action outputs; page logs feed unique visitors and bounces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, LongType, MapType, StringType, StructField, StructType)
 
@@ -63,13 +63,15 @@ def log_records(spark: SparkSession, root: str) -> DataFrame:
     return read_topic(spark, root, "log_records")
 
 
-def _flat(clean: DataFrame) -> DataFrame:
-    return (clean.select("partition", "offset", "log").withColumn("mid", F.col("log.common.mid"))
+def flat_logs(records: DataFrame, *extra: Column) -> DataFrame:
+    """The clean logs among ``records`` with flat ``mid, ts, day`` columns next to the parsed ``log``."""
+    clean = parse_logs(records).where("clean")
+    return (clean.select("partition", "offset", "log", *extra).withColumn("mid", F.col("log.common.mid"))
             .withColumn("ts", F.col("log.ts")).withColumn("day", utc_day_of_millis(F.col("ts"))))
 
 
 def clean_logs(spark: SparkSession, root: str, distinct: bool = False) -> DataFrame:
-    """Clean logs with flat ``mid, ts, day`` columns next to the parsed ``log``.
+    """Clean logs of the log topic.
 
     With ``distinct``, identical record values count once (the earliest copy
     by partition and offset).
@@ -77,15 +79,24 @@ def clean_logs(spark: SparkSession, root: str, distinct: bool = False) -> DataFr
     records = log_records(spark, root)
     if distinct:
         records = distinct_values(records.where(F.col("value").isNotNull()), "value", ["partition", "offset"])
-    return _flat(parse_logs(records).where("clean"))
+    return flat_logs(records)
 
 
 def first_visit_days(clean: DataFrame) -> DataFrame:
     """Per device, the first-visit day fixed by its first log in ``(ts, partition, offset)`` order."""
     firsts = first_per_group(clean.select("mid", "ts", "partition", "offset", F.col("log.common.is_new").alias("is_new")),
                              ["mid"], ["ts", "partition", "offset"], ["is_new"])
-    first_day = utc_day_of_millis(F.col("ts")) - F.when(F.col("is_new") == "1", 0).otherwise(1)
-    return firsts.select("mid", first_day.alias("__first_day"))
+    return firsts.select("mid", first_visit_day(utc_day_of_millis(F.col("ts")), F.col("is_new")).alias("__first_day"))
+
+
+def first_visit_day(day: Column, is_new: Column) -> Column:
+    """A device's first-visit day from the day and flag of its first log."""
+    return day - F.when(is_new == "1", 0).otherwise(1)
+
+
+def repaired_flag(is_new: Column, day: Column, first_day: Column) -> Column:
+    """The new-visitor flag; ``'1'`` holds only on the first-visit day."""
+    return F.when((is_new == "1") & (day != first_day), F.lit("0")).otherwise(is_new)
 
 
 def repair_new_visitor(clean: DataFrame) -> DataFrame:
@@ -95,9 +106,7 @@ def repair_new_visitor(clean: DataFrame) -> DataFrame:
     demo device can write a large share of all logs.
     """
     fixed = salted_lookup(clean, first_visit_days(clean), ["mid"], ["partition", "offset"])
-    raw = F.col("log.common.is_new")
-    repaired = F.when((raw == "1") & (F.col("day") != F.col("__first_day")), F.lit("0")).otherwise(raw)
-    return fixed.withColumn("is_new", repaired).drop("__first_day")
+    return fixed.withColumn("is_new", repaired_flag(F.col("log.common.is_new"), F.col("day"), F.col("__first_day"))).drop("__first_day")
 
 
 def repaired_logs(spark: SparkSession, root: str) -> DataFrame:

@@ -24,14 +24,18 @@ def sensor_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def parsed_lines(spark: SparkSession, root: str, streams=("sensor", "sensor_b")) -> DataFrame:
     """Lines of the given streams with ``ok, id, ts, vc``; bad lines keep ``ok = false``."""
-    df = sensor_lines(spark, root).where(F.col("stream").isin(*streams))
-    return parse_delimited(df, "line")
+    return parse_delimited(sensor_lines(spark, root).where(F.col("stream").isin(*streams)), "line")
 
 
-def readings(spark: SparkSession, root: str, stream: str = "sensor") -> DataFrame:
+def readings_of(lines: DataFrame, stream: str = "sensor") -> DataFrame:
     """Parsed readings of one stream: ``seq, stream, id, ts, vc, arrival_ts``."""
-    return (parsed_lines(spark, root, (stream,)).where("ok")
-            .select("seq", "stream", "id", "ts", "vc", "arrival_ts"))
+    parsed = parse_delimited(lines.where(F.col("stream") == stream), "line")
+    return parsed.where("ok").select("seq", "stream", "id", "ts", "vc", "arrival_ts")
+
+
+def readings(spark: SparkSession, root: str, stream: str = "sensor") -> DataFrame:
+    """Parsed readings of one stream of the sensor feed."""
+    return readings_of(sensor_lines(spark, root), stream)
 
 
 def thresholds(spark: SparkSession, root: str) -> DataFrame:

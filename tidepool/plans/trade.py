@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from tidepool.functions.timefmt import date_text, format_seconds, parse_utc_seconds
 from tidepool.operators.dedup import first_per_group
 from tidepool.operators.joins import lookup_join
-from tidepool.sources.landing import land
+from tidepool.sources.landing import land, store_by_day
 from tidepool.sources.changelog import column_transition, data, old, parse_change_log, select_changes
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import read_topic
+from tidepool.streaming.storage import new_run_dir
 
 MONEY = "decimal(18,2)"
 SHOP = "shop"
@@ -160,10 +161,14 @@ def _window_counts(df: DataFrame, seconds: Column, name: str, size: int = 10) ->
     return g.select(format_seconds(F.col("__s")).alias("stt"), format_seconds(F.col("__s") + F.lit(size)).alias("edt"), name)
 
 
-def user_register_window(spark: SparkSession, root: str) -> DataFrame:
+def register_window(registered: DataFrame) -> DataFrame:
     """Registrations per 10-second window of creation time (UTC)."""
-    r = registrations(changes(spark, root, "user_info"))
-    return _window_counts(r, parse_utc_seconds(F.col("create_time")), "register_ct")
+    return _window_counts(registered, parse_utc_seconds(F.col("create_time")), "register_ct")
+
+
+def user_register_window(spark: SparkSession, root: str) -> DataFrame:
+    """Job of :func:`register_window`."""
+    return register_window(user_register_detail(spark, root))
 
 
 def cart_user_window(adds: DataFrame) -> DataFrame:
@@ -180,16 +185,17 @@ def cart_add_user_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_total(summary: DataFrame, day: str, measure: str = "cart_add_uu_ct") -> DataFrame:
-    """Dashboard: the sum of ``measure`` over the summary rows of one ``yyyyMMdd`` day; 0 when none."""
-    iso = f"{day[0:4]}-{day[4:6]}-{day[6:8]}"
-    rows = summary.where(F.substring(F.col("stt"), 1, 10) == F.lit(iso))
+    """Dashboard: the sum of ``measure`` over one ``yyyyMMdd`` day of a stored summary; 0 when none."""
+    rows = summary.where(F.col("day") == f"{day[0:4]}-{day[4:6]}-{day[6:8]}")
     return rows.agg(F.coalesce(F.sum(F.col(measure)), F.lit(0)).cast("long").alias("total")).select(
         F.lit(day).alias("day"), "total")
 
 
 def daily_cart_user_total(spark: SparkSession, root: str, day: str = "20260305") -> DataFrame:
-    """Cart users of one day from the cart-user summary."""
-    return daily_total(cart_add_user_window(spark, root), day)
+    """Store the cart-user summary by day and total the requested day."""
+    summary = store_by_day(cart_add_user_window(spark, root), F.substring("stt", 1, 10),
+                           new_run_dir(spark, "cart_add_user_window"))
+    return daily_total(summary, day)
 
 
 # --- orders -------------------------------------------------------------------------------------

@@ -14,6 +14,8 @@ from tidepool.functions.keywords import split_keywords
 from tidepool.functions.timefmt import format_seconds
 from tidepool.operators.dedup import first_per_group
 from tidepool.plans.logs import bounces, distinct_page_logs, unique_visitors
+from tidepool.sources.landing import store_by_day
+from tidepool.streaming.storage import new_run_dir
 
 WINDOW = "10 seconds"
 
@@ -105,21 +107,23 @@ def user_login_window(spark: SparkSession, root: str) -> DataFrame:
     return login_window(distinct_page_logs(spark, root))
 
 
-def _day_filter(summary: DataFrame, day: str) -> DataFrame:
-    iso = f"{day[0:4]}-{day[4:6]}-{day[6:8]}"
-    return summary.where(F.substring(F.col("stt"), 1, 10) == F.lit(iso))
+def visitors_of_day(summary: DataFrame, day: str) -> DataFrame:
+    """Dashboard: unique visitors and bounces per channel of one ``yyyyMMdd`` day of the stored channel summary."""
+    s = summary.where(F.col("day") == f"{day[0:4]}-{day[4:6]}-{day[6:8]}")
+    return s.groupBy("ch").agg(F.sum("uv_ct").alias("uv_ct"), F.sum("uj_ct").alias("uj_ct"))
 
 
 def visitors_by_channel(spark: SparkSession, root: str, day: str = "20260305") -> DataFrame:
-    """Dashboard: unique visitors and bounces per channel for one ``yyyyMMdd`` day."""
-    s = _day_filter(channel_page_view_window(spark, root), day)
-    return s.groupBy("ch").agg(F.sum("uv_ct").alias("uv_ct"), F.sum("uj_ct").alias("uj_ct"))
+    """Store the channel summary by day and read the requested day."""
+    summary = store_by_day(channel_page_view_window(spark, root), F.substring("stt", 1, 10),
+                           new_run_dir(spark, "channel_page_view_window"))
+    return visitors_of_day(summary, day)
 
 
-def visitors_by_channel_from_summary(summary: DataFrame, day: str) -> DataFrame:
-    """The same dashboard query over a stored summary table (partition-pruned when stored by day)."""
-    s = _day_filter(summary, day)
-    return s.groupBy("ch").agg(F.sum("uv_ct").alias("uv_ct"), F.sum("uj_ct").alias("uj_ct"))
+def daily_channels(summary: DataFrame) -> DataFrame:
+    """Traffic report per day and channel from the stored channel summary."""
+    return summary.groupBy(F.col("day").alias("dt"), "ch").agg(
+        *[F.sum(c).alias(c) for c in ("uv_ct", "sv_ct", "pv_ct", "dur_sum", "uj_ct")])
 
 
 def catalogue_words(spark: SparkSession, root: str) -> DataFrame:

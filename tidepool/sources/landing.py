@@ -11,7 +11,7 @@ own partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tidepool.streaming.storage import new_run_dir
 
@@ -25,3 +25,15 @@ def land(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def store_by_day(df: DataFrame, day: Column, path: str) -> DataFrame:
+    """Write ``df`` partitioned by ``day`` to the new folder ``path`` and return the stored table.
+
+    A filter on the returned ``day`` column reads only that day's files.  Rows
+    without a readable day are stored under a null day.  Rebalancing gives each
+    day few files and splits a large day over several tasks.
+    """
+    dated = df.withColumn("day", day)
+    dated.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    return df.sparkSession.read.schema(dated.schema).parquet(path)
