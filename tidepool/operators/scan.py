@@ -44,8 +44,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     for c in on:
         term = F.col(c).eqNullSafe(F.col(f"__r_{c}"))
         cond = term if cond is None else cond & term
-    joined = left.join(renamed, cond, how) if on else left.crossJoin(renamed)
-    return joined.drop(*[f"__r_{c}" for c in on])
+    return left.join(renamed, cond, how).drop(*[f"__r_{c}" for c in on])
 
 
 def running_aggregates(
