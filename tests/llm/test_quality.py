@@ -8,50 +8,54 @@ from tidepool.llm import quality
 DOC = "doc_id long, text string, lang string, threshold string"
 
 
-def brute_force(trusted, text):
-    """Perplexity by the textbook formula, one byte at a time."""
-    orders = {3: Counter()}
-    for t in trusted:
-        b = t.encode()
-        orders[3].update(b[i:i + 3] for i in range(len(b) - 2))
-    for n in (2, 1):
-        orders[n] = Counter(g[1:] for g in orders[n + 1])
-
-    def discount(n, c):
-        of = Counter(orders[n].values())
-        y = of[1] / (of[1] + 2 * of[2])
-        k = min(c, 3)
+def brute_force(trusted, text, left_out=False):
+    """Perplexity by the textbook formula, one word at a time; ``left_out`` takes one document's part off the counts."""
+    cut = lambda t: list(zip(["<>", *t.lower().split()], [*t.lower().split(), "<>"]))
+    pairs = Counter(p for t in trusted for p in cut(t))
+    fronts, of = Counter(b for _, b in pairs), Counter(pairs.values())
+    docs = Counter(p for t in trusted for p in {*cut(t), *(a for a, _ in cut(t))})
+    part = lambda n, key: n * (docs[key] - 1) / docs[key] if left_out and n else n
+
+    def discount(c):
+        y, k = of[1] / (of[1] + 2 * of[2]), 1 if c <= 1 else 2 if c <= 2 else 3
         d = k - (k + 1) * y * of[k + 1] / of[k] if of[k] else k / 2
         return min(max(d, 0.1), k - 0.1)
 
-    def p(gram):
-        n, total = len(gram), 0
-        if n == 1:
-            return (orders[1][gram] + 0.5) / (sum(orders[1].values()) + 128)
-        after = {g: c for g, c in orders[n].items() if g[:-1] == gram[:-1]}
-        total = sum(after.values())
-        if not total:
-            return p(gram[1:])
-        held = sum(discount(n, c) for c in after.values())
-        seen = orders[n][gram]
-        return (max(seen - discount(n, seen), 0) / total if seen else 0) + held / total * p(gram[1:])
+    def p(a, b):
+        single = (part(fronts[b], b) + 0.5) / (len(pairs) + 0.5 * (len(fronts) + 1))
+        if not part(fronts[a], a):
+            return single
+        after = {g: c for g, c in pairs.items() if g[0] == a}
+        n, held = part(pairs[a, b], (a, b)), sum(map(discount, after.values()))
+        # the gain of a seen pair is relative to the chance that its second word has with all counts
+        gain = max(n - discount(n), 0) / held * single / ((fronts[b] + 0.5) / (len(pairs) + 0.5 * (len(fronts) + 1))) if n else 0
+        return held / sum(after.values()) * (single + gain)
 
-    b = text.encode()
-    logs = [math.log(p(b[i:i + 3])) for i in range(len(b) - 2)]
-    return math.exp(-sum(logs) / len(logs)) if logs else None
+    logs = [math.log(p(a, b)) for a, b in cut(text)]
+    return math.exp(-sum(logs) / len(logs)) if text.split() else None
 
 
 TRUSTED = ["the cat sat on the mat", "a cat and a rat sat", "the rat ate the mat", "was für ein süßer hut"]
 
 
-def test_perplexity_equals_the_formula(table):
-    texts = [*TRUSTED, "the hat", "zzz%%%$$$", "ab", "", None, "a cat", "süß"]
+@pytest.mark.parametrize("frequent", [0, 8, quality.FREQUENT])
+def test_perplexity_equals_the_formula(table, frequent):
+    texts = [*TRUSTED, "the hat", "zzz %%% $$$ qqq xxx", "ab", "", None, "a cat", "süß the the the"]
     docs = table([(i, t, "en", "x") for i, t in enumerate(texts)], DOC)
-    got = {r.doc_id: r for r in quality.judge(docs, docs.where("doc_id < 4").select("doc_id")).collect()}
+    got = {r.doc_id: r for r in quality.judge(docs, docs.where("doc_id < 4").select("doc_id"), frequent=frequent).collect()}
     for i, t in enumerate(texts):
-        want = brute_force(TRUSTED, t or "")
+        want = brute_force(TRUSTED, t or "", i < 4)
         assert got[i].perplexity == (want and pytest.approx(want, rel=1e-4)), t
-    assert not got[5].kept and all(got[i].kept for i in (0, 1, 2, 3, 6, 7, 8))
+    assert all(r.kept == (r.perplexity is None or r.perplexity <= r.threshold) for r in got.values())
+    assert all(got[i].kept for i in range(4))
+
+
+def test_one_word_over_and_over_is_rejected(spark, sf01):
+    """A made-up text of ordinary letters: a word of a trusted text, repeated."""
+    docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
+    junk = docs.where("lang = 'en'").limit(1).selectExpr("-1L AS doc_id", "repeat('onering ', 200) AS text", "lang")
+    judged = quality.judge(docs.select("doc_id", "text", "lang").union(junk), labels.where("quality = 1").select("doc_id"))
+    assert [r.kept for r in judged.where("doc_id = -1").collect()] == [False]
 
 
 def test_languages_without_trusted_text_and_empty_tables(table):

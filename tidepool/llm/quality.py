@@ -1,18 +1,23 @@
 """Quality filter: perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts a byte from the two bytes before it.  Trusted documents are
-counted in their tasks, the counts are summed in shards by n-gram, and joins of
-the sharded counts of orders three, two and one give the smoothed
-probabilities.  A document is rejected when its perplexity is well above what
-trusted documents of its language reach.
-
-Bytes keep the model small by construction: at most 2^24 n-grams, in practice
-some ten thousand, so it can be sent to every task whatever the corpus holds.
+The model predicts a word from the word before it; a mark stands before the
+first and after the last word.  Word pairs of all trusted documents are counted,
+and joins of the counts give each pair and each word a value, such that the
+log-probability of a text is the sum of the values of what it holds.  What is
+not in the model adds nothing, and an unknown word has a fixed probability.
+
+Scale: the model grows with the trusted text and stays in shards.  Values of
+the most frequent pairs and words are sent to every task, in bounded number.
+The others are joined with what each document holds, counted per document; a
+bitmap of fixed size keeps most of what the model lacks out of that join.
+
+Words are 31-bit hashes, so that a pair is one number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -20,35 +25,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.sieve import sieve
-from tidepool.llm.words import byte_slices
+from tidepool.llm.words import words
 from tidepool.operators.joins import salted_lookup
 from tidepool.sources.landing import land
 
+FREQUENT = 1 << 20
+BITMAP_BITS = 27
+_MARK = 1
+_LOW = (1 << 32) - 1
 
-def _codes(data: np.ndarray) -> np.ndarray:
-    """Number of the three bytes that start at each position but the last two."""
-    wide = data.astype(np.int32)
-    return (wide[:-2] << 16) | (wide[1:-1] << 8) | wide[2:]
 
+def pairs(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, rows, row, pair, count) of slices of texts: each row's different word pairs in order."""
+    for w in words(texts):
+        number = np.maximum(w.hashes >> np.uint64(33), np.uint64(_MARK + 1)).astype(np.int64)
+        full = np.flatnonzero(np.diff(w.offsets))
+        row = np.insert(w.row_of_word(), w.offsets[full + 1], full)
+        pair = (np.insert(number, w.offsets[full], _MARK) << 32) | np.insert(number, w.offsets[full + 1], _MARK)
+        order = np.lexsort((pair, row))
+        row, pair = row[order], pair[order]
+        at = np.flatnonzero(_changes(row, pair))
+        yield w.first, w.rows, row[at], pair[at], np.diff(np.append(at, len(row)))
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << 24, np.int64)
-    for batch in batches:
-        for _, data, offsets in byte_slices(batch.column(0), 1 << 24):
-            codes = _codes(data)
-            inside = np.ones(len(codes) + 2, bool)
-            inside[np.concatenate((offsets[1:] - 1, offsets[1:] - 2)).clip(0)] = False
-            total += np.bincount(codes[inside[:len(codes)]], minlength=1 << 24)
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], names=["gram", "n"])
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return new
 
 
-def _discount(n: Column, d: dict[int, float]) -> Column:
-    return F.when(n == 1, F.lit(d[1])).when(n == 2, F.lit(d[2])).otherwise(F.lit(d[3]))
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of each document; ``first`` is 1 for one of the pairs that start with the same word."""
+    for batch in batches:
+        for _, _, row, pair, n in pairs(batch.column(0)):
+            first = _changes(row, pair >> 32).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n), pa.array(first)], names=["gram", "n", "first"])
 
 
 def _discounts(grams: DataFrame) -> dict[int, float]:
-    """Modified Kneser-Ney discounts for counts of 1, 2 and more, from how many n-grams occur 1 to 4 times."""
+    """Modified Kneser-Ney discounts for counts of 1, 2 and more, from how many pairs occur 1 to 4 times."""
     n = dict(grams.where("n <= 4").groupBy("n").count().collect())
     once, twice = n.get(1, 0), n.get(2, 0)
     share = once / (once + 2 * twice) if once else 0.5
@@ -59,107 +74,138 @@ def _discounts(grams: DataFrame) -> dict[int, float]:
     return out
 
 
-def smoothed(grams: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
-    """(order, gram, p) of seen n-grams and (order, context, weight) of contexts, for all orders up to ``order``.
-
-    ``grams`` has (gram, n) rows: raw counts for the highest order, below it
-    the number of different bytes seen in front.  ``weight`` is the share that
-    a context leaves to the next lower order.
-    """
-    if order == 1:
-        total = grams.agg(F.sum("n").alias("total"))
-        p = (F.col("n") + 0.5) / (F.col("total") + 128)
-        seen = grams.join(F.broadcast(total)).select(F.lit(1).alias("order"), "gram", p.alias("p"))
-        return seen, total.select(F.lit(1).alias("order"), F.lit(0).alias("context"), (0.5 / (F.col("total") + 128)).alias("weight"))
-    mask = (1 << 8 * (order - 1)) - 1
-    fronts = grams.groupBy(F.col("gram").bitwiseAND(mask).alias("gram")).agg(F.count("*").alias("n"))
-    lower, weights = smoothed(fronts, order - 1)
-    held = _discount(F.col("n"), _discounts(grams))
-    context = F.shiftright("gram", 8).alias("context")
-    contexts = grams.groupBy(context).agg(F.sum("n").alias("total"), F.sum(held).alias("held"))
-    below = lower.where(F.col("order") == order - 1).select(F.col("gram").alias("end"), F.col("p").alias("below"))
-    joined = grams.select("gram", "n", context).join(contexts, "context").join(
-        below, F.col("gram").bitwiseAND(mask) == F.col("end"))
-    p = (F.col("n") - held) / F.col("total") + F.col("held") / F.col("total") * F.col("below")
-    seen = joined.select(F.lit(order).alias("order"), "gram", p.alias("p"))
-    weight = contexts.select(F.lit(order).alias("order"), "context", (F.col("held") / F.col("total")).alias("weight"))
-    return seen.union(lower), weight.union(weights)
+def _bit(gram):
+    """Place of a pair or word in the bitmap, for columns and arrays; words are hashes, so a sum spreads them."""
+    low = gram.bitwiseAND(F.lit(_LOW)) if isinstance(gram, Column) else gram & _LOW
+    high = F.shiftright(gram, 32) if isinstance(gram, Column) else gram >> 32
+    return (high + low * 3) % (1 << BITMAP_BITS)
 
 
 class Model:
-    """Log-probabilities of every byte after every two bytes."""
-
-    def __init__(self, seen: pa.Table, weights: pa.Table) -> None:
-        self._seen = [np.asarray(seen[c]) for c in ("order", "gram", "p")]
-        self._weights = [np.asarray(weights[c]) for c in ("order", "context", "weight")]
-        self._table: np.ndarray | None = None
-
-    def table(self) -> np.ndarray:
-        """The dense table, made once in each process that scores."""
-        if self._table is None:
-            p = np.ones(1, np.float32)
-            for order in (1, 2, 3):
-                left = np.ones(256 ** (order - 1), np.float32)  # a new context leaves everything to the lower order
-                at = self._weights[0] == order
-                left[self._weights[1][at]] = self._weights[2][at]
-                if order == 1:
-                    p = np.repeat(left, 256)
-                else:
-                    p = (left.reshape(-1, 256 ** (order - 2), 1) * p.reshape(1, -1, 256)).ravel()
-                at = self._seen[0] == order
-                p[self._seen[1][at]] = self._seen[2][at]
-            self._table = np.log(p, out=p)
-        return self._table
+    """Values of all pairs and words as a table, and what every task gets of them."""
+
+    def __init__(self, values: DataFrame, unknown: float, frequent: int) -> None:
+        self.unknown = unknown
+        size = F.floor(F.log2("docs")).cast("int")
+        least, total = 64, 0
+        for power, n in sorted(values.groupBy(size).count().collect(), reverse=True):
+            total += n
+            if total > frequent:
+                break
+            least = power
+        common = values.where(size >= least).select("gram", "value", "shared").orderBy("gram").toArrow()
+        self.gram, self.value, self.shared = (np.asarray(common[c]) for c in common.column_names)
+        rare = values.where(size < least)
+        bits = rare.select(_bit(F.col("gram")).alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(
+            F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
+        self.bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
+        self.bitmap[np.asarray(bits["at"])] = np.asarray(bits["bits"])
+        self.rare = rare.select("gram", "value", "shared")
 
     def __getstate__(self):
-        return self.__dict__ | {"_table": None}
-
-    def perplexities(self, texts: pa.Array) -> np.ndarray:
-        """Perplexity of each whole text; NaN below three bytes."""
-        out, table = [], self.table()
-        for _, data, offsets in byte_slices(texts):
-            sums = np.zeros(max(len(data), 2) - 1)
-            np.cumsum(table[_codes(data)] if len(data) > 2 else [], out=sums[1:])
-            n = np.diff(offsets) - 2
-            a = np.minimum(offsets[:-1], len(sums) - 1)
-            with np.errstate(all="ignore"):
-                mean = (sums[np.minimum(a + n.clip(0), len(sums) - 1)] - sums[a]) / n
-                out.append(np.where(n > 0, np.exp(-mean), np.nan))
-        return np.concatenate(out) if out else np.zeros(0)
-
-
-def train(texts: DataFrame) -> Model:
+        return {k: v for k, v in self.__dict__.items() if k != "rare"}
+
+    def look_up(self, texts: pa.Array) -> Iterator[tuple]:
+        """(first row, words and marks, sum of values, sum of shared values, (row, gram, count) left to join) of slices."""
+        for first, rows, row, pair, n in pairs(texts):
+            at = np.flatnonzero(_changes(row, pair >> 32))
+            single = np.add.reduceat(n, at) if len(at) else n
+            length = np.bincount(row, n, rows).astype(float)
+            row, gram, n = np.append(row, row[at]), np.append(pair, pair[at] >> 32), np.append(n, single)
+            place = np.searchsorted(self.gram, gram).clip(0, max(len(self.gram) - 1, 0))
+            known = self.gram[place] == gram if len(self.gram) else np.zeros(len(gram), bool)
+            sums = [np.bincount(row[known], n[known] * v[place[known]], rows).astype(float) for v in (self.value, self.shared)]
+            bit = _bit(gram)
+            left = ~known & ((self.bitmap[bit >> 6] >> (bit & 63)) & 1 == 1)
+            yield first, length, *sums, (row[left], gram[left], n[left])
+
+
+def train(texts: DataFrame, frequent: int = FREQUENT) -> Model:
     """Fit the model to the whole texts of a one-column table."""
-    grams = land(texts.mapInArrow(_count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    seen, weights = smoothed(grams, 3)
-    return Model(seen.toArrow(), weights.toArrow())
-
-
-def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.5, doc_id: str = "doc_id",
-          text: str = "text", lang: str = "lang") -> DataFrame:
+    grams = texts.mapInArrow(_count, "gram long, n long, first long").groupBy("gram").agg(
+        F.sum("n").alias("n"), F.count("*").alias("docs"), F.sum("first").alias("first"))
+    grams = land(grams, "word_pairs")
+    d = _discounts(grams)
+    less = lambda n: F.when(n <= 1, d[1]).when(n <= 2, d[2]).otherwise(d[3])
+    others = lambda n: F.col(n) * (F.col("docs") - 1) / F.col("docs")
+    before, after = F.shiftright("gram", 32), F.col("gram").bitwiseAND(F.lit(_LOW))
+    fronts = grams.groupBy(after.alias("word")).agg(F.count("*").alias("fronts"))
+    known = land(grams.groupBy(before.alias("word")).agg(F.sum("n").alias("n"), F.sum(less(F.col("n"))).alias("held"), F.sum(
+        "first").alias("docs")).join(fronts, "word"), "words")
+    total = grams.count() + 0.5 * (known.count() + 1)
+    chance = lambda n: (n + 0.5) / total
+    single = lambda n: F.log(F.col("held") / F.col("n") * chance(n) * (total / 0.5))
+    gain = lambda n: F.greatest(n - less(n), F.lit(0.0)) / F.col("held")
+    singles = known.select(F.col("word").alias("gram"), "docs", single(F.col("fronts")).alias("value"), F.when(
+        F.col("docs") > 1, single(others("fronts"))).otherwise(0.0).alias("shared"))
+    doubles = grams.withColumn("before", before).join(known.select(F.col("word").alias("before"), "held"), "before").select(
+        "gram", "docs", gain(F.col("n")).cast("float").alias("gain"), gain(others("n")).cast("float").alias("rest"), after.alias("word"))
+    doubles = doubles.join(known.select("word", chance(F.col("fronts")).alias("p")), "word").select(
+        "gram", "docs", F.log1p(F.col("gain") / F.col("p")).alias("value"), F.log1p(F.col("rest") / F.col("p")).alias("shared"))
+    values = singles.union(doubles).withColumns({c: F.col(c).cast("float") for c in ("value", "shared")})
+    return Model(land(values, "values"), 0.5 / total, frequent)
+
+
+def perplexities(docs: DataFrame, model: Model) -> DataFrame:
+    """(key, perplexity, left_out) of (key, text) rows; null for texts without words.
+
+    ``left_out`` has the counts reduced by one document's average part: about
+    what a trusted document would get if the model did not know it.
+    """
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for first, *columns, _ in model.look_up(b.column(1)):
+                yield pa.RecordBatch.from_arrays([b.column(0).slice(first, len(columns[0])), *map(pa.array, columns)],
+                                                 names=["key", "length", "value", "shared"])
+
+    def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for first, *_, (row, gram, n) in model.look_up(b.column(1)):
+                yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(first + row)), pa.array(gram), pa.array(
+                    n.astype(np.int32))], names=["key", "gram", "n"])
+
+    sums = [F.sum(F.col("n") * F.col(c)).alias(c) for c in ("value", "shared")]
+    joined = docs.mapInArrow(rest, "key long, gram long, n int").join(model.rare, "gram").groupBy("key").agg(*sums)
+    whole = docs.mapInArrow(heads, "key long, length double, value double, shared double").where("length > 0").unionByName(
+        joined.withColumn("length", F.lit(0.0))).groupBy("key").agg(*[F.sum(c).alias(c) for c in ("length", "value", "shared")])
+    mean = lambda c: F.exp(-F.col(c) / F.col("length") - float(np.log(model.unknown)))
+    return whole.select("key", mean("value").alias("perplexity"), mean("shared").alias("left_out"))
+
+
+def _limit(values: Column, quantile: float) -> Column:
+    """The quantile of a group, which too small a group does not reach: there the upper half's log-normal fit may be higher."""
+    at = lambda q: F.percentile_approx(values, q, 10_000)
+    reach = NormalDist().inv_cdf(quantile) / NormalDist().inv_cdf(0.9)
+    fit = at(0.5) * F.pow(at(0.9) / at(0.5), F.lit(reach))
+    return F.when(F.count(values) * (1 - quantile) < 1, F.greatest(at(quantile), fit)).otherwise(at(quantile))
+
+
+def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, doc_id: str = "doc_id", text: str = "text",
+          lang: str = "lang", frequent: int = FREQUENT) -> DataFrame:
     """The rows of ``docs`` with perplexity, threshold and kept added; columns of these names are replaced.
 
     ``trusted`` has one column, the ids of the documents that are known to be
-    good; the model is trained on all of them.  A language's threshold is
-    ``slack`` times the ``quantile`` of its trusted documents' perplexities.
-
-    Documents are kept when nothing speaks against them: null and empty texts
-    and those of one or two bytes, which have no perplexity, and languages
-    without trusted documents.  A null language is a language of its own.
-    Repeated rows are judged as often as they come.
+    good; the model is trained on all of them.  A language's threshold is the
+    ``quantile`` of its trusted documents' perplexities.  Trusted documents are
+    measured with counts reduced by one document's part, so that none vouches
+    for itself.
+
+    Documents are kept when nothing speaks against them: null texts and those
+    without words, which have no perplexity, and languages without trusted
+    documents.  A null language is a language of its own.  Repeated rows are
+    judged as often as they come.
     """
+    key = F.xxhash64(F.col(doc_id).cast("long"), F.col(text).cast("string"))
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(lang).cast("string").alias("__lang"),
-                        F.col(text).cast("string").alias("text"))
+                        F.col(text).cast("string").alias("text"), key.alias("key"))
     good = trusted.select(F.col(trusted.columns[0]).cast("long").alias("doc_id")).distinct()
-    likely = sieve(plain, "doc_id", good)
-    model = train(likely.join(good, "doc_id", "left_semi").select("text"))
-
-    @F.arrow_udf("double")
-    def perplexity(texts: pa.Array) -> pa.Array:
-        return pa.array(model.perplexities(texts), from_pandas=True)
-
-    scored = likely.select("doc_id", "__lang", perplexity("text").alias("perplexity")).join(good, "doc_id", "left_semi")
-    limits = scored.groupBy("__lang").agg((F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold"))
-    judged = docs.drop("threshold").withColumn("perplexity", perplexity(F.col(text).cast("string")))
-    judged = salted_lookup(judged.withColumn("__lang", F.col(lang).cast("string")), land(limits, "limits"), ["__lang"], [doc_id])
-    return judged.drop("__lang").withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
+    model = train(sieve(plain, "doc_id", good).join(good, "doc_id", "left_semi").select("text"), frequent)
+    scores = land(perplexities(plain.select("key", "text"), model), "perplexities")
+    own = plain.select("key", "doc_id", "__lang").join(good, "doc_id", "left_semi").join(scores, "key")
+    limits = land(own.groupBy("__lang").agg(_limit(F.col("left_out"), quantile).alias("threshold")), "limits")
+    scores = scores.join(own.select("key", F.lit(True).alias("own")).distinct(), "key", "left").select(
+        F.col("key").alias("__key"), F.when(F.col("own"), F.col("left_out")).otherwise(F.col("perplexity")).alias("perplexity"))
+    judged = docs.drop("threshold", "perplexity").withColumns({"__key": key, "__lang": F.col(lang).cast("string")})
+    judged = judged.join(land(scores, "scores"), "__key", "left")
+    judged = salted_lookup(judged, limits, ["__lang"], [doc_id])
+    return judged.drop("__lang", "__key").withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
