@@ -21,6 +21,16 @@ def test_recurring_templates_keep_their_first_document(table):
     assert got[52] == ("twice\ntwice\n", 0)
 
 
+def test_passages_over_several_lines_are_dropped_from_the_second_document(table):
+    """Made-up lines of 22, 13, 12, 26 and 17 words, and a last one too short to end a window from its front."""
+    passage = "\n".join(" ".join("abcdefghijklmnopqrstuvwxyz"[i] * (k + 1) for i in range(n)) for k, n in enumerate([22, 13, 12, 26, 17, 3]))
+    short = "\n".join(passage.split("\n")[:3])
+    got = cleaned(table, [(1, f"one\n{passage}\nend"), (2, f"two\nfront\n{passage}\nback"), (3, f"three\n{short}\nlast"),
+                          (4, "\n".join(["four", *reversed(passage.split("\n"))]))])
+    assert got[1] == (f"one\n{passage}\nend", 0) and got[2] == ("two\nfront\nback", 6)
+    assert got[3] == (f"three\n{short}\nlast", 0) and got[4][1] == 0
+
+
 def test_odd_rows(table):
     texts = [(1, None), (2, ""), (3, "\n \n"), (None, "same"), (4, "same")] + [(i, "other\r\nsame") for i in range(5, 20)]
     got = cleaned(table, texts)

@@ -6,6 +6,11 @@ fields.  Where other words vary, a line of eight words or more still meets its
 kind in the template of its first or of its second half.  A template that
 recurs over documents is dropped from all but the first of them.
 
+So is a passage of 50 words or more that two documents share, over however many
+lines it runs.  From each line on, and from each line back, the fewest lines
+with 50 words make a window.  Two documents with a common passage have all
+windows within it in common, and these cover it from its first to its last line.
+
 Scale: a task emits each template once per document as a 64-bit number, and
 counts are combined before the shuffle.  Texts are dealt once, to meet the
 list of templates that their document loses.
@@ -23,7 +28,7 @@ from pyspark.sql import functions as F
 from tidepool.llm.words import mix, words
 from tidepool.sources.landing import land
 
-LONG_WORDS = 50
+PASSAGE_WORDS = 50
 HALVED_WORDS = 8
 _FIELD = np.uint64(0x5851F42D4C957F2D)
 
@@ -56,11 +61,27 @@ def templates(texts: pa.Array) -> Iterator[tuple]:
         yield w, np.maximum(first, w.bounds[row]), np.minimum(edges[line[at] + 1], w.bounds[row + 1]), row, n, keys
 
 
+def windows(row: np.ndarray, n: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first line, last line, key) of the shortest runs of lines with ``PASSAGE_WORDS`` words, from and up to each line."""
+    lines, total = np.arange(len(n)), np.concatenate(([0], np.cumsum(n)))
+    last = np.searchsorted(total, total[:-1] + PASSAGE_WORDS) - 1
+    first = np.searchsorted(total, total[1:] - PASSAGE_WORDS, "right") - 1
+    a, b = np.concatenate((lines, first)), np.concatenate((last, lines))
+    inside = (a >= 0) & (b < len(n))
+    a, b = a[inside], b[inside]
+    same = row[a] == row[b]
+    a, b = a[same], b[same]
+    links = np.zeros(len(n) + 1, np.uint64)
+    np.cumsum(mix(keys[:-1, 0] * np.uint64(0x9E3779B97F4A7C15) + keys[1:, 0], 7), out=links[1:len(n)])
+    return a, b, mix(keys[a, 0] + links[b] - links[a], 8)
+
+
 def _emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for w, _, _, row, n, keys in templates(batch.column(1)):
-            row, long, key = np.repeat(row, 3), np.repeat(n >= LONG_WORDS, 3), keys.ravel()
-            long[1::3] = long[2::3] = False
+            first, _, passages = windows(row, n, keys)
+            long = np.repeat([False, True], [keys.size, len(passages)])
+            row, key = np.concatenate((np.repeat(row, 3), row[first])), np.concatenate((keys.ravel(), passages))
             row, long, key = row[key != 0], long[key != 0], key[key != 0]
             _, once = np.unique(mix(row.astype(np.uint64), 5) ^ key, return_index=True)
             yield pa.RecordBatch.from_arrays(
@@ -73,11 +94,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lost, texts = batch.column(2).to_pylist(), batch.column(1).to_pylist()
         counts = [0] * len(texts)
         losing = [i for i, x in enumerate(lost) if x]
-        for w, starts, ends, row, _, keys in templates(batch.column(1).take(pa.array(losing, pa.int64()))):
+        for w, starts, ends, row, n, keys in templates(batch.column(1).take(pa.array(losing, pa.int64()))):
             for r in np.unique(row).tolist():
                 a, b = np.searchsorted(row, [r, r + 1])
                 i = losing[w.first + r]
-                gone = np.isin(keys[a:b], np.array(lost[i], np.int64).view(np.uint64)).any(axis=1)
+                dropped = np.array(lost[i], np.int64).view(np.uint64)
+                first, last, passages = windows(row[a:b], n[a:b], keys[a:b])
+                shared = np.isin(passages, dropped)
+                cover = np.bincount(first[shared], minlength=b - a + 1) - np.bincount(last[shared] + 1, minlength=b - a + 1)
+                gone = np.isin(keys[a:b], dropped).any(axis=1) | (np.cumsum(cover)[:-1] > 0)
                 at, end = w.bounds[r:r + 2].tolist()
                 pieces = []
                 for s, e in zip(starts[a:b][gone].tolist(), ends[a:b][gone].tolist()):
@@ -92,8 +117,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def drop_recurring(docs: DataFrame, min_docs: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, text, dropped_lines) for every document, without the lines of recurring templates.
 
-    A template recurs when ``min_docs`` documents have it.  For lines of 50
-    words or more two documents are enough, and only the whole line counts.
+    A template recurs when ``min_docs`` documents have it.  For a passage of
+    whole lines with 50 words or more in total two documents are enough.
     The document with the smallest id keeps its lines.  A dropped line goes
     with its line feed; all else stays as it was.
 
