@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import contamination, lines, mixing, neardup, quality, search, sharding, toxicity, urls
+from tidepool.llm import contamination, lines, mixing, neardup, quality, rules, search, sharding, toxicity, urls
 from tidepool.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -72,3 +72,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines whose templates recur in other documents."""
     return lines.drop_recurring(read_table(spark, folder, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document's words, symbols and repeats, and whether it passes the quality rules."""
+    judged = rules.judge(read_table(spark, folder, "documents"))
+    base = F.array_contains("failed", "few_words") | F.array_contains("failed", "repeated_words")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         base.alias("base_failed"), (F.size("failed") == 0).alias("kept"), "failed")
