@@ -1,14 +1,11 @@
-import os
 import sys
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+sys.path[:0] = [str(Path(__file__).resolve().parents[1]), str(Path(__file__).resolve().parent)]
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from oracle import data_root
 
 
 @pytest.fixture(scope="session")

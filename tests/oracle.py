@@ -5,12 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 from collections import Counter
 from pathlib import Path
 
 import duckdb
 
 
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
 def _norm(v):
     if v is None:
         return None

@@ -4,10 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from oracle import compare
+from oracle import compare, data_root
 from tidepool.catalog import JOBS
 from tidepool.statements import names, statement
-from conftest import data_root
 
 JOBS_WITH_SQL = [n for n in names() if n in JOBS]
 
