@@ -27,23 +27,25 @@ MAXWELL_SCHEMA = StructType([
 _NUMBER = r'\G((?:[^"\-0-9]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
 
 
-def parse_change_log(records: DataFrame, tables: Sequence[str] = (), distinct: bool = True) -> DataFrame:
+def parse_change_log(records: DataFrame, tables: Sequence[str] = (), distinct: bool = True,
+                     carry: Sequence[str] = ()) -> DataFrame:
     """Maxwell JSON values into ``partition, offset, database, table, type, ts, data, old``.
 
     Only changes of ``tables`` are returned (all when empty); they are picked
     before anything is shuffled.  With ``distinct`` (the default), records with
     identical values count once: the copy earliest by (partition, offset) is
-    kept, so replayed blocks do not repeat changes.
+    kept, so replayed blocks do not repeat changes.  ``carry`` names further
+    columns of ``records`` to keep.
     """
     recs = records.where(F.col("value").isNotNull())
     if tables:
         recs = recs.where(F.from_json("value", "table string")["table"].isin(*tables))
     if distinct:
-        recs = distinct_values(recs, "value", ["partition", "offset"])
+        recs = distinct_values(recs, "value", ["partition", "offset"], carry)
     spelled = F.regexp_replace("value", _NUMBER, '$1"$2"')
     p = recs.withColumn("__m", F.from_json(spelled, MAXWELL_SCHEMA)).where(F.col("__m").isNotNull())
     return p.select("partition", "offset", "__m.database", "__m.table", "__m.type",
-                    F.col("__m.ts").try_cast("long").alias("ts"), "__m.data", "__m.old")
+                    F.col("__m.ts").try_cast("long").alias("ts"), "__m.data", "__m.old", *carry)
 
 
 def select_changes(changes: DataFrame, table: str, types: Sequence[str] | None = None,
