@@ -1,4 +1,4 @@
-"""User-supplied logic: per-task setup, user aggregates and keyed processors.
+"""User-supplied logic: per-task setup and user aggregates.
 
 These are the slow path, for logic no built-in expression covers.  They run
 in Python over Arrow batches, and each is bounded: a mapped partition is
@@ -71,9 +71,3 @@ def custom_aggregate(df: DataFrame, keys: Sequence[str], create: Callable[[], An
 def _parse_type(name: str):
     from pyspark.sql.types import _parse_datatype_string
     return _parse_datatype_string(name)
-
-
-def keyed_process(df: DataFrame, keys: Sequence[str], processor, schema: StructType, time_mode: str = "None") -> DataFrame:
-    """Run a ``StatefulProcessor`` per key: streaming with state, or once per key in batch."""
-    return df.groupBy(*keys).transformWithStateInPandas(
-        statefulProcessor=processor, outputStructType=schema, outputMode="Append", timeMode=time_mode)
