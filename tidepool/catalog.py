@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from tidepool.plans import seismic
+from tidepool.streaming import bounces as bounce_streams
 from tidepool.streaming import jobs as streaming_jobs
 from tidepool.streaming import orders as order_streams
+from tidepool.streaming import stateful
 from tidepool.streaming import warehouse as warehouse_streams
 from tidepool.plans import clicks, dimensions, logs, reports, sensors, text, topics, trade, traffic, warehouse
 
@@ -96,6 +98,8 @@ JOBS = {
     "traffic_dashboard_streaming": warehouse_streams.traffic_dashboard_streaming,
     "brand_sales_streaming": warehouse_streams.brand_sales_streaming,
     "order_payment_timeout_streaming": order_streams.order_payment_timeout_streaming,
+    "bounce_detail_streaming": bounce_streams.bounce_detail_streaming,
+    "expiring_value_counts_streaming": stateful.expiring_value_counts_streaming,
     "keyword_segmentation_dictionary": traffic.keyword_segmentation_dictionary,
     "quarantined_sensor_lines": sensors.quarantined_lines,
     "dirty_logs": logs.dirty_logs,

@@ -23,9 +23,9 @@ def _newest(rows: DataFrame) -> DataFrame:
     return rows.agg(F.max("newest").alias("newest"))
 
 
-def mark_late(rows: DataFrame, batch_id: int, target: str, order: Sequence[str], bucket: Column, seconds: str,
+def mark_late(rows: DataFrame, batch_id: int, target: str, order: Sequence[str], bucket: Column, time: str,
               allowed: int) -> DataFrame:
-    """Add ``late``: whether ``seconds`` is more than ``allowed`` below that of any row read before.
+    """Add ``late``: whether ``time``, a number, is more than ``allowed`` below that of any row read before.
 
     Rows are read in ``order``, batch after batch; ``bucket`` is a number that
     never falls along it and cuts a batch into parts for the tasks.  The newest
@@ -34,10 +34,10 @@ def mark_late(rows: DataFrame, batch_id: int, target: str, order: Sequence[str],
     before = None
     if batch_id:
         before = state_before(rows.sparkSession, target, batch_id, _newest).first().newest
-    marked = running_aggregates(rows, [], order, {"__newest": ("max", F.col(seconds))}, bucket, inclusive=False)
+    marked = running_aggregates(rows, [], order, {"__newest": ("max", F.col(time))}, bucket, inclusive=False)
     newest = F.greatest("__newest", F.lit(before).cast("long"))
-    add_part(rows.select(F.col(seconds).cast("long").alias("newest")), batch_id, target, _newest)
-    return marked.withColumn("late", F.coalesce(F.col(seconds) < newest - allowed, F.lit(False))).drop("__newest")
+    add_part(rows.select(F.col(time).cast("long").alias("newest")), batch_id, target, _newest)
+    return marked.withColumn("late", F.coalesce(F.col(time) < newest - allowed, F.lit(False))).drop("__newest")
 
 
 def replay(records: DataFrame, order: str, source: str, start: Callable[[DataFrame], StreamingQuery], pieces: int = 3) -> None:
