@@ -124,15 +124,15 @@ def test_traces_match_brute_force(spark, files):
     assert len(got) == n
 
 
-@pytest.mark.parametrize("per_split", [1, 2, 1000])
-def test_data_source_round_trip(spark, files, tmp_path, per_split):
+@pytest.mark.parametrize("split_bytes", [300, 1_000, 1_000_000])
+def test_data_source_round_trip(spark, files, tmp_path, split_bytes):
     specs, df = files
-    folder = tmp_path / f"files{per_split}"
+    folder = tmp_path / f"files{split_bytes}"
     folder.mkdir()
     for name, data in specs.items():
         (folder / name).write_bytes(data)
     spark.dataSource.register(segy.SegyDataSource)
-    read = spark.read.format("segy").option("tracesPerSplit", per_split).load(str(folder))
+    read = spark.read.format("segy").option("splitBytes", split_bytes).load(str(folder))
     a = sorted((os.path.basename(r.path), r.trace_index, tuple(r.traceData)) for r in read.collect())
     b = sorted((r.path.split("/")[-1], r.trace_index, tuple(r.traceData)) for r in segy.segy_traces(df).collect())
     assert a == b
@@ -146,3 +146,9 @@ def test_parquet_conversion(spark, files, tmp_path):
     assert back.columns == list(segy.HEADER_FIELD_ORDER) + ["traceData"]
     assert back.count() == 5 + 3 + 4 + 6 + 3
     assert any(f.endswith(".snappy.parquet") for f in os.listdir(out))
+
+
+def test_ranges_of_stored_files_give_all_trace_headers(spark, sf001):
+    from tidepool.plans import seismic
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    assert rows(seismic.segy_range_read(spark, sf001)) == rows(seismic.segy_trace_headers(spark, sf001)) != []

@@ -90,6 +90,7 @@ JOBS = {
     "segy_trace_headers": seismic.segy_trace_headers,
     "segy_decode_samples": seismic.segy_decode_samples,
     "segy_to_parquet": seismic.segy_to_parquet,
+    "segy_range_read": seismic.segy_range_read,
     "word_count_streaming": streaming_jobs.word_count_streaming,
     "log_relay_exactly_once": streaming_jobs.log_relay_exactly_once,
     "dated_file_sink": streaming_jobs.dated_file_sink,

@@ -11,23 +11,27 @@ Two entry points share the NumPy decoders:
 * the ``segy_*`` functions take a binary-file table (``path, length,
   content``, as ``spark.read.format("binaryFile")`` gives) and decode each
   file in ``mapInArrow``, passing Arrow batches of traces;
-* :class:`SegyDataSource` reads SEG-Y files from storage with one Spark
-  partition per byte range of whole traces, so one large file is read by many
-  tasks.
+* :class:`SegyDataSource` reads SEG-Y files from shared storage with one Spark
+  partition per byte range, so one large file is read by many tasks.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from hashlib import sha256
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs as fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType)
 
+from tidepool.sources.landing import land
+
 TEXT_HEADER_BYTES = 3200
 FILE_HEADER_BYTES = 3600
 TRACE_HEADER_BYTES = 240
@@ -235,45 +239,58 @@ def segy_to_parquet(files: DataFrame, target: str, row_group_bytes: int = 512 *
 
 # --- data source over files in storage ----------------------------------------------------------
 
+def _file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI (local, HDFS, S3, GCS) and the path within it."""
+    return fs.FileSystem.from_uri(path if "://" in path or path.startswith("/") else os.path.abspath(path))
+
+
 class _Split(InputPartition):
-    def __init__(self, path: str, first: int, count: int, header: dict):
+    """Bytes of one file, cut without regard to traces."""
+
+    def __init__(self, path: str, length: int, start: int, end: int):
         self.path = path
-        self.first = first
-        self.count = count
-        self.header = header
+        self.length = length
+        self.start = start
+        self.end = end
 
 
 class SegyReader(DataSourceReader):
-    def __init__(self, paths: list[str], traces_per_split: int):
-        self.paths = paths
-        self.traces_per_split = traces_per_split
+    """Plans byte ranges from a listing; each task reads its file's header and the traces that begin in its range."""
+
+    def __init__(self, folder: str, split_bytes: int, schema: StructType):
+        self.folder = folder
+        self.split_bytes = split_bytes
+        self.schema = schema
 
     def partitions(self):
-        splits = []
-        for p in self.paths:
-            with open(p, "rb") as fh:
-                head = fh.read(FILE_HEADER_BYTES)
-            length = os.path.getsize(p)
-            hdr = read_binary_header(head)
-            if rejection(length, hdr) is not None:
-                continue
-            n = (length - FILE_HEADER_BYTES) // trace_size(hdr["samples_per_trace"], hdr["format_code"])
-            for first in range(0, n, self.traces_per_split):
-                splits.append(_Split(p, first, min(self.traces_per_split, n - first), hdr))
-        return splits or [_Split("", 0, 0, {})]
+        system, path = _file_system(self.folder)
+        found = system.get_file_info(path)
+        if found.type == fs.FileType.Directory:
+            found = system.get_file_info(fs.FileSelector(path))
+        elif found.type == fs.FileType.NotFound:
+            raise FileNotFoundError(self.folder)
+        else:
+            found = [found]
+        files = sorted((f.path, f.size) for f in found if f.type == fs.FileType.File and not f.base_name.startswith((".", "_")))
+        return [_Split(p, size, start, start + self.split_bytes) for p, size in files
+                for start in range(FILE_HEADER_BYTES, size, self.split_bytes)] or [_Split("", 0, 0, 0)]
 
     def read(self, split: _Split):
-        if split.count == 0:
+        if not split.length:
             return
-        hdr = split.header
-        size = trace_size(hdr["samples_per_trace"], hdr["format_code"])
-        with open(split.path, "rb") as fh:
-            fh.seek(FILE_HEADER_BYTES + split.first * size)
-            raw = fh.read(split.count * size)
-        arrow_schema = _arrow_schema(TRACE_SCHEMA)
-        names = [f.name for f in TRACE_SCHEMA.fields]
-        for cols in _range_batches(split.path, raw, hdr, split.first, split.count):
-            yield pa.RecordBatch.from_arrays([cols[c] for c in names], schema=arrow_schema)
+        system, _ = _file_system(self.folder)
+        arrow_schema = _arrow_schema(self.schema)
+        with system.open_input_file(split.path) as file:
+            header = read_binary_header(file.read_at(FILE_HEADER_BYTES, 0))
+            if rejection(split.length, header) is not None:
+                return
+            size = trace_size(header["samples_per_trace"], header["format_code"])
+            first, end = (-(-(min(x, split.length) - FILE_HEADER_BYTES) // size) for x in (split.start, split.end))
+            for at in range(first, end, TRACES_PER_BATCH):
+                n = min(TRACES_PER_BATCH, end - at)
+                raw = file.read_at(n * size, FILE_HEADER_BYTES + at * size)
+                for cols in _range_batches(split.path, raw, header, at, n, with_samples="traceData" in self.schema.names):
+                    yield pa.RecordBatch.from_arrays([cols[c] for c in self.schema.names], schema=arrow_schema)
 
 
 def _range_batches(path: str, raw, header: dict, first: int, count: int, with_headers: bool = True,
@@ -301,11 +318,13 @@ def _range_batches(path: str, raw, header: dict, first: int, count: int, with_he
 
 
 class SegyDataSource(DataSource):
-    """``spark.read.format("segy").option("tracesPerSplit", n).load(folder)``: one row per trace.
+    """``spark.read.format("segy").option("splitBytes", n).load(folder)``: one row per trace.
 
-    Splits start after the 3,600-byte file header and end on trace
-    boundaries; each file uses its own binary header.  Invalid files are
-    skipped (see :func:`segy_rejects` for the reasons).
+    The folder may be in any storage that executors reach.  Each task reads
+    one byte range of a file, ``splitBytes`` long, and gives the traces that
+    begin in it; each file uses its own binary header.  Invalid files are
+    skipped (see :func:`segy_rejects` for the reasons).  With the option
+    ``samples`` set to ``false`` the samples are not decoded.
     """
 
     @classmethod
@@ -313,13 +332,29 @@ class SegyDataSource(DataSource):
         return "segy"
 
     def schema(self):
-        return TRACE_SCHEMA
+        return HEADER_SCHEMA if str(self.options.get("samples", "true")).lower() == "false" else TRACE_SCHEMA
 
     def reader(self, schema):
-        root = self.options.get("path")
-        per = int(self.options.get("tracesPerSplit", 10 * 2736))
-        if os.path.isdir(root):
-            paths = sorted(os.path.join(root, f) for f in os.listdir(root) if os.path.isfile(os.path.join(root, f)))
-        else:
-            paths = [root]
-        return SegyReader(paths, per)
+        return SegyReader(self.options["path"], int(self.options.get("splitBytes", 128 << 20)), self.schema())
+
+
+def store_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write the files of a binary-file table to ``folder`` from the tasks; returns (path, stored) once all are there.
+
+    Names come from the files' paths, so a repeated task writes the same file
+    again.  A file appears under its name only when it is complete.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _file_system(folder)
+        system.create_dir(base)
+        for batch in batches:
+            stored = []
+            for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
+                stored.append(f"{base}/{sha256(path.encode()).hexdigest()[:16]}-{path.rsplit('/', 1)[-1]}")
+                part = f"{base}/.{uuid4().hex}"
+                with system.open_output_stream(part) as out:
+                    out.write(content)
+                system.move(part, stored[-1])
+            yield pa.RecordBatch.from_arrays([batch["path"], pa.array(stored, pa.string())], names=["path", "stored"])
+    return land(files.where("path is not null and content is not null").select("path", "content").mapInArrow(
+        write, "path string, stored string"), "stored_files")
