@@ -20,8 +20,8 @@ def by_seq(df, col):
 
 
 def test_running_sum_per_key(spark):
-    df = readings(spark, [("s1", 1, 1), ("s2", 1, 1), ("s1", 2, 2), ("s3", 1, 1)])
-    assert by_seq(running.running_sum(df, ["id"], ["seq"], "vc", "s"), "s") == [1, 1, 3, 1]
+    df = readings(spark, [("x", 5, -4), ("y", 5, 2_000_000_000), ("x", 4, 0), ("y", 9, 2_000_000_000), ("x", 6, 7)])
+    assert by_seq(running.running_sum(df, ["id"], ["seq"], "vc", "s"), "s") == [-4, 2_000_000_000, -4, 4_000_000_000, 3]
 
 
 def test_bucketed_scan_does_not_depend_on_bucket_width(spark):
@@ -66,58 +66,52 @@ def test_jump_alerts_start_from_zero(spark):
 
 
 def test_flat_map_and_side_outputs(spark):
-    df = readings(spark, [("s1", 1, 1), ("s2", 1, 1), ("s1", 2, 2), ("s3", 1, 1)])
-    values = F.when(F.col("id") == "s1", F.array(F.col("vc").cast("long"))).when(
-        F.col("id") == "s2", F.array(F.col("ts"), F.col("vc").cast("long")))
-    assert sorted(r.value for r in routing.flat_map(df, values, ["seq"]).collect()) == [1, 1, 1, 2]
-    ids = readings(spark, [(i, 0, 0) for i in ["s1", "s1", "s2", "s3", "s1"]])
-    outs = routing.split_stream(ids, [("s1", F.col("id") == "s1"), ("s2", F.col("id") == "s2")], "main")
-    assert {k: v.count() for k, v in outs.items()} == {"s1": 3, "s2": 1, "main": 1}
+    df = readings(spark, [("one", 70, 7), ("two", 80, 8), ("none", 90, 9), ("two", 81, 8)])
+    values = F.when(F.col("id") == "one", F.array(F.col("vc").cast("long"))).when(
+        F.col("id") == "two", F.array(F.col("ts"), F.col("vc").cast("long")))
+    assert sorted(r.value for r in routing.flat_map(df, values, ["seq"]).collect()) == [7, 8, 8, 80, 81]
+    outs = routing.split_stream(df, [("late", F.col("ts") > 80), ("two", F.col("id") == "two")], "rest")
+    assert {k: v.count() for k, v in outs.items()} == {"late": 2, "two": 1, "rest": 1}
 
 
 def test_tumbling_window_counts(spark):
-    df = readings(spark, [("s1", t, 1) for t in list(range(1, 11)) + [20]])
+    df = readings(spark, [("x", t, 1) for t in [0, 29, 30, 39, 39, 40, 71]])
     got = windows.windowed(df, ["id"], F.timestamp_seconds("ts"), "10 seconds", [F.count(F.lit(1)).alias("n")])
-    assert sorted((r.window_start.second + 60 * r.window_start.minute, r.n) for r in got.collect()) == [(0, 9), (10, 1), (20, 1)]
+    starts = sorted((r.window_start.second + 60 * r.window_start.minute, r.n) for r in got.collect())
+    assert starts == [(0, 1), (20, 1), (30, 3), (40, 1), (70, 1)]
 
 
-FIXTURE_W12 = [("s1", 1, 1), ("s2", 2, 2), ("s2", 2, 2), ("s2", 1, 2), ("s2", 2, 2), ("s2", 22, 2), ("s2", 22, 2),
-               ("s2", 12, 2), ("s2", 2, 2), ("s2", 2, 2), ("s1", 3, 3)]
-
-
-def test_lateness_classes(spark):
-    df = readings(spark, FIXTURE_W12)
+def test_lateness_classes_at_their_borders(spark):
+    # the window up to 110 closes once 113 has been seen, and its late rows count until 115 has
+    times = [105, 112, 109, 113, 109, 114, 108, 115, 107, 110, 90]
+    df = readings(spark, [("x", t, 0) for t in times])
     got = by_seq(lateness.classify_lateness(df, "seq", "ts", 10, 3, 2, width=4), "class")
-    assert got[-3:] == ["late", "late", "late"]
-    assert got[:8] == ["on_time"] * 8
+    assert got == ["on_time"] * 4 + ["refire", "on_time", "refire", "on_time", "late", "on_time", "late"]
 
 
-def test_window_top_n_fixture(spark):
-    df = readings(spark, FIXTURE_W12)
+def test_window_top_n_breaks_ties_by_value(spark):
+    df = readings(spark, [("x", t, v) for t, v in [(3, 9), (4, 9), (6, 5), (7, 4), (8, 4), (8, 5), (9, 6)]])
     got = topn.window_top_n(df, "vc", F.timestamp_seconds("ts"), "10 seconds", "5 seconds", 2).collect()
     by_end = {}
-    for r in got:
+    for r in sorted(got, key=lambda r: r["rank"]):
         by_end.setdefault(int(r.window_end.timestamp()), []).append((r.vc, r["count"]))
-    assert by_end[5] == [(2, 6), (1, 1)] or sorted(by_end[5]) == [(1, 1), (2, 6)]
-    assert sorted(by_end[10]) == [(1, 1), (2, 6)]
-    assert by_end[15] == [(2, 1)] and by_end[30] == [(2, 2)]
+    assert by_end == {5: [(9, 2)], 10: [(4, 2), (5, 2)], 15: [(4, 2), (5, 2)]}
 
 
 def test_window_and_interval_joins(spark):
-    left = spark.createDataFrame([(0, "a", 1), (1, "a", 2), (2, "b", 3), (3, "c", 4)], "lseq long, id string, lts long")
-    right = spark.createDataFrame([(0, "a", 1), (1, "a", 11), (2, "b", 12), (3, "c", 14)], "rseq long, id string, rts long")
+    left = spark.createDataFrame([(0, "x", 104), (1, "x", 105), (2, "y", 100)], "lseq long, id string, lts long")
+    right = spark.createDataFrame([(0, "x", 102), (1, "x", 107), (2, "x", 108), (3, "z", 100)], "rseq long, id string, rts long")
     wj = joins.window_join(left, right, ["id"], F.timestamp_seconds("lts"), F.timestamp_seconds("rts"), "5 seconds")
     ij = joins.interval_join(left, right, ["id"], "lts", "rts", -2, 2)
-    assert sorted((r.lseq, r.rseq) for r in wj.collect()) == [(0, 0), (1, 0)]
-    assert sorted((r.lseq, r.rseq) for r in ij.collect()) == [(0, 0), (1, 0)]
+    assert sorted((r.lseq, r.rseq) for r in wj.collect()) == [(0, 0), (1, 1), (1, 2)]
+    assert sorted((r.lseq, r.rseq) for r in ij.collect()) == [(0, 0), (1, 1)]
 
 
 def test_stream_join_pairs_and_union(spark):
-    one = spark.createDataFrame([(k,) for k in [1, 1, 2, 3]], "k int")
-    assert joins.stream_join(one, one, ["k"]).count() == 6
-    a = spark.createDataFrame([(k,) for k in [1, 2, 3, 4]], "k int")
-    b = spark.createDataFrame([(k,) for k in [4, 5, 6]], "k int")
-    assert routing.union_all(a, b).count() == 7
+    a = spark.createDataFrame([(k,) for k in [7, 7, 7, 8, None]], "k int")
+    b = spark.createDataFrame([(k,) for k in [7, 7, 9, None]], "k int")
+    assert joins.stream_join(a, b, ["k"]).count() == 6
+    assert routing.union_all(a, b).count() == 9
 
 
 def test_count_window_fires_only_full_groups(spark):

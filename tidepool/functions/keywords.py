@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 # Maximal runs of Unicode letters (category L) and decimal digits (category Nd).
 WORD_PATTERN = r"[\p{L}\p{Nd}]+"
 HAN_PATTERN = r"\p{IsHan}"
-# Runs of Han characters, and runs of other letters and digits.
-SCRIPT_PATTERN = r"\p{IsHan}+|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
+# The parts of a word with and without Han characters.
+SCRIPT_PATTERN = r"\p{IsHan}+|[^\p{IsHan}]+"
 
 
 def keyword_array(text: Column) -> Column:
-    """Array of the lower-cased letter-and-digit runs of ``text``."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), F.lit(0))
+    """Array of the letter-and-digit runs of ``text``, lower-cased once they are cut, since that can add marks to letters."""
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0)), F.lower)
 
 
 def split_keywords(df: DataFrame, text: str, out: str = "keyword") -> DataFrame:
@@ -31,15 +31,15 @@ def split_keywords(df: DataFrame, text: str, out: str = "keyword") -> DataFrame:
 
 def split_keywords_with_dictionary(df: DataFrame, text: str, dictionary: DataFrame, word: str = "word",
                                    out: str = "keyword") -> DataFrame:
-    """Fine-grained segmentation: runs without Han pass as they are; Han runs yield every dictionary word inside.
+    """Cut the words of :func:`keyword_array` further: parts without Han stay, Han parts yield every dictionary word inside.
 
     Substrings of the lengths that dictionary words have are matched with an
     equi-join, so no per-row dictionary lookup runs in Python.
     """
     words = dictionary.select(F.col(word).alias("__sub")).where(F.length("__sub") > 0).distinct()
     lengths = sorted(r.n for r in words.select(F.length("__sub").alias("n")).distinct().collect())
-    runs = df.withColumn("__run_id", F.monotonically_increasing_id()).select("*", F.posexplode(
-        F.regexp_extract_all(F.lower(F.col(text)), F.lit(SCRIPT_PATTERN), F.lit(0))).alias("__pos", "__run"))
+    runs = df.withColumn("__run_id", F.monotonically_increasing_id()).select("*", F.posexplode(F.flatten(F.transform(
+        keyword_array(F.col(text)), lambda w: F.regexp_extract_all(w, F.lit(SCRIPT_PATTERN), F.lit(0))))).alias("__pos", "__run"))
     is_han = F.col("__run").rlike(HAN_PATTERN)
     plain = runs.where(~is_han).withColumn(out, F.col("__run"))
     han = runs.where(is_han)

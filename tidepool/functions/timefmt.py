@@ -86,3 +86,13 @@ def seconds_to_timestamp(seconds: Column) -> Column:
 def with_processing_time(df, now=None, out: str = "proc_ts"):
     """Stamp rows with processing time: ``current_timestamp()`` (constant within a query or micro-batch), or ``now``."""
     return df.withColumn(out, F.current_timestamp() if now is None else F.lit(now).cast("timestamp"))
+
+
+def fits_timestamp(seconds: Column) -> Column:
+    """Whether a timestamp can hold a number of epoch seconds, with room for the bounds of a window around it."""
+    return F.abs(F.coalesce(seconds.try_cast("double"), F.lit(float("inf")))) < 9e12
+
+
+def time_of_millis(millis: Column) -> Column:
+    """The timestamp of epoch milliseconds; null where no timestamp can hold them."""
+    return F.when(fits_timestamp(millis / 1000), F.timestamp_millis(millis))

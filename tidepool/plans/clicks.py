@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.functions.timefmt import fits_timestamp
 from tidepool.operators.topn import window_top_n
 from tidepool.sources.tables import read_table
 
@@ -15,7 +16,7 @@ def hot_items_of(clicks: DataFrame, n: int = 3, size: str = "1 hour", slide: str
     Counting uses a hash aggregate with map-side combining, so an item that
     holds a tenth of all clicks costs one row per task before the shuffle.
     """
-    views = clicks.where((F.col("behavior") == "pv") & F.col("timestamp").isNotNull())
+    views = clicks.where((F.col("behavior") == "pv") & fits_timestamp(F.col("timestamp")))
     top = window_top_n(views, "item_id", F.timestamp_seconds(F.col("timestamp")), size, slide, n, "view_count")
     return top.select("window_end", "rank", "item_id", "view_count")
 

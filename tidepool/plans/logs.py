@@ -38,25 +38,24 @@ LOG_SCHEMA = StructType([
     StructField("err", ERR), StructField("displays", ELEMENTS), StructField("actions", ELEMENTS),
     StructField("ts", LongType()),
 ])
-_FIELDS = ArrayType(StructType([StructField(f.name, _S) for f in LOG_SCHEMA]))
+_LISTED = ArrayType(StructType([StructField(f.name, _S if f.name == "ts" else f.dataType) for f in LOG_SCHEMA]))
 
 
 def parse_logs(records: DataFrame) -> DataFrame:
     """Parse log values; adds ``log`` (the parsed struct) and ``clean``.
 
     A log is clean when its value is one JSON object whose ``common`` is an
-    object.  The value is read as an array of one element, so that text after
-    the object shows.  Each field is then parsed on its own: one of the wrong
-    type becomes null and takes nothing else with it.
+    object.  The value is read as the first of two elements of an array, so
+    that text after the object shows, whatever brackets it holds.  A field of
+    the wrong type becomes null and takes nothing else with it.
     """
-    strict = {"allowSingleQuotes": "false"}
-    listed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), _FIELDS, strict)
-    parsed = records.withColumn("__log", listed)
-    text = lambda name: F.get("__log", F.lit(0))[name]
-    fields = [(text(f.name).try_cast("long") if f.name == "ts" else F.from_json(text(f.name), f.dataType, strict)).alias(
-        f.name) for f in LOG_SCHEMA]
-    clean = (F.size("__log") == 1) & F.ltrim(text("common")).startswith("{")
-    return parsed.withColumns({"log": F.struct(*fields), "clean": F.coalesce(clean, F.lit(False))}).drop("__log")
+    listed = F.from_json(F.concat(F.lit("["), "value", F.lit(",{}]")), _LISTED, {"allowSingleQuotes": "false"})
+    # read from an explode, since a filter on a plain parsed value would parse each record a second time
+    parsed = records.withColumn("__log", F.explode(F.array(listed)))
+    log = F.get("__log", F.lit(0))
+    clean = (F.size("__log") == 2) & log["common"].isNotNull()
+    return parsed.withColumns({"log": F.struct(*[log[f.name].try_cast("long").alias("ts") if f.name == "ts" else log[f.name].alias(
+        f.name) for f in LOG_SCHEMA]), "clean": F.coalesce(clean, F.lit(False))}).drop("__log")
 
 
 def log_records(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.parsing import parse_delimited, strict_int
+from tidepool.functions.timefmt import fits_timestamp
 from tidepool.operators import joins, lateness, routing, running, topn, windows
 from tidepool.operators.scan import running_aggregates, sequence_bucket
 from tidepool.sources.tables import read_table
@@ -38,6 +39,11 @@ def readings(spark: SparkSession, root: str, stream: str = "sensor") -> DataFram
     return readings_of(sensor_lines(spark, root), stream)
 
 
+def timed_readings(spark: SparkSession, root: str, stream: str = "sensor") -> DataFrame:
+    """The readings with a time that a timestamp can hold; jobs on event time set the others aside."""
+    return readings(spark, root, stream).where(fits_timestamp(F.col("ts")))
+
+
 def thresholds(spark: SparkSession, root: str) -> DataFrame:
     """Threshold lines that are a plain 32-bit integer: ``seq, threshold``."""
     df = sensor_lines(spark, root).where(F.col("stream") == "threshold")
@@ -177,38 +183,38 @@ def running_top3(spark: SparkSession, root: str) -> DataFrame:
 
 def tumbling_window_count(spark: SparkSession, root: str) -> DataFrame:
     """Readings per sensor in 10-second event-time tumbling windows."""
-    r = readings(spark, root)
+    r = timed_readings(spark, root)
     return windows.windowed(r, ["id"], _event_time(), "10 seconds", [F.count(F.lit(1)).alias("cnt")])
 
 
 def tumbling_window_all(spark: SparkSession, root: str) -> DataFrame:
     """Unkeyed 10-second windows over all readings; empty windows emit nothing."""
-    r = readings(spark, root)
+    r = timed_readings(spark, root)
     return windows.windowed(r, [], _event_time(), "10 seconds",
                             [F.count(F.lit(1)).alias("cnt"), F.sum(F.col("vc").cast("long")).alias("vc_sum")])
 
 
 def sliding_window_count(spark: SparkSession, root: str) -> DataFrame:
     """Readings per sensor in 10-second windows starting every 5 seconds."""
-    r = readings(spark, root)
+    r = timed_readings(spark, root)
     return windows.windowed(r, ["id"], _event_time(), "10 seconds", [F.count(F.lit(1)).alias("cnt")], "5 seconds")
 
 
 def gapped_window_count(spark: SparkSession, root: str) -> DataFrame:
     """10-second windows every minute; readings between windows are dropped."""
-    r = readings(spark, root)
+    r = timed_readings(spark, root)
     return windows.gapped_window(r, ["id"], F.col("ts"), 10, 60, [F.count(F.lit(1)).alias("cnt")])
 
 
 def session_window_count(spark: SparkSession, root: str, gap: int = 5) -> DataFrame:
     """Per-sensor sessions closed by ``gap`` seconds without readings."""
-    r = readings(spark, root)
+    r = timed_readings(spark, root)
     return windows.session_windows(r, ["id"], "ts", "seq", F.lit(gap).cast("long"), [F.count(F.lit(1)).alias("cnt")])
 
 
 def dynamic_session_window(spark: SparkSession, root: str) -> DataFrame:
     """Per-sensor sessions whose gap is ``max(vc, 1)`` seconds for each reading."""
-    r = readings(spark, root)
+    r = timed_readings(spark, root)
     gap = F.greatest(F.col("vc"), F.lit(1)).cast("long")
     return windows.session_windows(r, ["id"], "ts", "seq", gap, [F.count(F.lit(1)).alias("cnt")])
 
@@ -236,7 +242,7 @@ def arrival_time_window(spark: SparkSession, root: str) -> DataFrame:
 
 def window_aggregate(spark: SparkSession, root: str) -> DataFrame:
     """Count, sum, min, max and mean per sensor and 10-second window, with the bounds."""
-    r = readings(spark, root)
+    r = timed_readings(spark, root)
     vc = F.col("vc")
     out = windows.windowed(r, ["id"], _event_time(), "10 seconds", [
         F.count(F.lit(1)).alias("cnt"), F.sum(vc.cast("long")).alias("vc_sum"),
@@ -246,19 +252,19 @@ def window_aggregate(spark: SparkSession, root: str) -> DataFrame:
 
 def window_apply(spark: SparkSession, root: str) -> DataFrame:
     """All values of each sensor's 10-second window, in arrival order."""
-    r = readings(spark, root)
+    r = timed_readings(spark, root)
     return windows.window_apply(r, ["id"], _event_time(), "10 seconds", "seq", "vc")
 
 
 def window_top_n(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
     """The two most frequent values per 10-second window sliding every 5 seconds."""
-    r = readings(spark, root)
+    r = timed_readings(spark, root)
     return topn.window_top_n(r, "vc", _event_time(), "10 seconds", "5 seconds", n, "count")
 
 
 def keyed_timers(spark: SparkSession, root: str, delay: int = 5) -> DataFrame:
     """Event-time timers at ``ts + delay`` per sensor; each distinct timer fires once."""
-    r = readings(spark, root)
+    r = timed_readings(spark, root)
     return (r.groupBy("id", (F.col("ts") + F.lit(delay)).alias("__at"))
              .agg(F.count(F.lit(1)).alias("registrations"))
              .select("id", F.timestamp_seconds("__at").alias("fire_at"), "registrations"))
@@ -266,17 +272,18 @@ def keyed_timers(spark: SparkSession, root: str, delay: int = 5) -> DataFrame:
 
 # --- joins, broadcast state and late data --------------------------------------------------------------
 
-def _sides(spark: SparkSession, root: str):
-    left = readings(spark, root, "sensor").select(
+def _sides(spark: SparkSession, root: str, read=None):
+    read = read or timed_readings
+    left = read(spark, root, "sensor").select(
         F.col("seq").alias("left_seq"), "id", F.col("ts").alias("left_ts"), F.col("vc").alias("left_vc"))
-    right = readings(spark, root, "sensor_b").select(
+    right = read(spark, root, "sensor_b").select(
         F.col("seq").alias("right_seq"), "id", F.col("ts").alias("right_ts"), F.col("vc").alias("right_vc"))
     return left, right
 
 
 def sensor_stream_join(spark: SparkSession, root: str) -> DataFrame:
     """Many-to-many join of the two reading streams on (id, ts)."""
-    left, right = _sides(spark, root)
+    left, right = _sides(spark, root, readings)
     j = joins.stream_join(left.withColumnRenamed("left_ts", "ts"), right.withColumnRenamed("right_ts", "ts"), ["id", "ts"])
     return j.select("left_seq", "right_seq", "id", "ts", "left_vc", "right_vc")
 
@@ -296,8 +303,8 @@ def sensor_interval_join(spark: SparkSession, root: str, lower: int = -2, upper:
 
 
 def _tagged_sides(spark: SparkSession, root: str) -> DataFrame:
-    left = readings(spark, root, "sensor").select("seq", F.lit("left").alias("side"), "id", "ts")
-    right = readings(spark, root, "sensor_b").select("seq", F.lit("right").alias("side"), "id", "ts")
+    left = timed_readings(spark, root, "sensor").select("seq", F.lit("left").alias("side"), "id", "ts")
+    right = timed_readings(spark, root, "sensor_b").select("seq", F.lit("right").alias("side"), "id", "ts")
     return left.unionByName(right)
 
 
@@ -330,19 +337,19 @@ def threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def window_count_refires(spark: SparkSession, root: str) -> DataFrame:
     """Every 10-second window count: the first at closing, then one per reading accepted late."""
-    classified = lateness.classify_lateness(readings(spark, root), "seq", "ts", size=10, delay=3, allowed=2)
+    classified = lateness.classify_lateness(timed_readings(spark, root), "seq", "ts", size=10, delay=3, allowed=2)
     return lateness.window_firings(classified, "id", "seq")
 
 
 def late_data_classify(spark: SparkSession, root: str) -> DataFrame:
     """On time, refire or late under a 3-second watermark delay and 2 seconds of allowed lateness."""
-    r = readings(spark, root)
+    r = timed_readings(spark, root)
     out = lateness.classify_lateness(r, "seq", "ts", size=10, delay=3, allowed=2)
     return out.select("seq", "id", "ts", "window_start", "class")
 
 
 def late_data_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Window counts over on-time and refire readings; late readings are left to the side output."""
-    r = readings(spark, root)
+    r = timed_readings(spark, root)
     out = lateness.classify_lateness(r, "seq", "ts").where(F.col("class") != "late")
     return out.groupBy("id", "window_start").agg(F.count(F.lit(1)).alias("cnt"))

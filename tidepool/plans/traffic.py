@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.keywords import split_keywords
-from tidepool.functions.timefmt import format_seconds
+from tidepool.functions.timefmt import format_seconds, time_of_millis
 from tidepool.operators.dedup import first_per_group
 from tidepool.plans.logs import bounces, distinct_page_logs, unique_visitors
 from tidepool.sources.landing import store_by_day
@@ -21,7 +21,7 @@ WINDOW = "10 seconds"
 
 
 def _window(ts_ms: Column) -> Column:
-    return F.window(F.timestamp_millis(ts_ms), WINDOW)
+    return F.window(time_of_millis(ts_ms), WINDOW)
 
 
 def _bounds(w: str = "w") -> list[Column]:
@@ -129,10 +129,10 @@ def daily_channels(summary: DataFrame) -> DataFrame:
 def catalogue_words(spark: SparkSession, root: str) -> DataFrame:
     """A segmentation dictionary derived from the shop catalogue: the Han runs of SKU, SPU, brand and category names."""
     from tidepool.functions.keywords import HAN_PATTERN
-    from tidepool.plans.trade import changes
+    from tidepool.plans.trade import SHOP, changes
 
     names = changes(spark, root, "sku_info", "spu_info", "base_category1", "base_category2", "base_category3",
-                    "base_trademark")
+                    "base_trademark").where(F.col("database") == SHOP)
     text = F.coalesce(F.col("data")["sku_name"], F.col("data")["spu_name"], F.col("data")["name"], F.col("data")["tm_name"])
     runs = F.regexp_extract_all(text, F.lit(f"{HAN_PATTERN}+"), F.lit(0))
     return names.select(F.explode(runs).alias("word")).distinct()

@@ -43,7 +43,8 @@ def parse_change_log(records: DataFrame, tables: Sequence[str] = (), distinct: b
     if distinct:
         recs = distinct_values(recs, "value", ["partition", "offset"], carry)
     spelled = F.regexp_replace("value", _NUMBER, '$1"$2"')
-    p = recs.withColumn("__m", F.from_json(spelled, MAXWELL_SCHEMA)).where(F.col("__m").isNotNull())
+    # a filter on the parsed value would parse each record a second time
+    p = recs.withColumn("__m", F.explode(F.array_compact(F.array(F.from_json(spelled, MAXWELL_SCHEMA)))))
     return p.select("partition", "offset", "__m.database", "__m.table", "__m.type",
                     F.col("__m.ts").try_cast("long").alias("ts"), "__m.data", "__m.old", *carry)
 
