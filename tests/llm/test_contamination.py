@@ -52,3 +52,11 @@ def test_overlap_is_the_best_stretch(shift):
 def test_empty_tables(table):
     assert contamination.contaminated(table([], DOC), table([(1, "a b c", 1)], ITEM)).collect() == []
     assert contamination.contaminated(table([(1, "a b c", "", 1)], DOC), table([], ITEM)).collect() == []
+
+
+def test_short_items_are_found_as_whole_copies(table):
+    items = [(1, "one two three four five six"), (2, "four more plain words"), (3, "two words"), (4, "two words"), (5, "a b c d e f g")]
+    docs = [(1, "zero one, two three four FIVE six seven"), (2, "one two three four five"), (3, "these are four more plain words"),
+            (4, "only two words here"), (5, "a b c x e f g"), (6, "a b c d e f g")]
+    got = contamination.contaminated(table([(*d, "", 1) for d in docs], DOC), table([(*i, 1) for i in items], ITEM)).collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word, r.words) for r in got) == [(1, 1, 1, 6), (3, 2, 2, 4), (6, 5, 0, 7)]

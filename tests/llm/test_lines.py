@@ -31,6 +31,16 @@ def test_passages_over_several_lines_are_dropped_from_the_second_document(table)
     assert got[3] == (f"three\n{short}\nlast", 0) and got[4][1] == 0
 
 
+def test_one_varying_field_is_a_template_and_a_new_ending_is_not(table):
+    """Made-up lines."""
+    endings = ["nobody may enter the house", "the bridge was sold too early", "a fence is no wall at all"]
+    texts = [(i, f"Posted by {'abcdefghijkl'[i] * 3} today\nThe court of appeal decided that {endings[i % 3]} {'mnopqrstuvwx'[i] * 2}")
+             for i in range(12)]
+    got = cleaned(table, texts)
+    assert got[0] == (texts[0][1], 0)
+    assert all(got[i] == (texts[i][1].split("\n")[1], 1) for i in range(1, 12))
+
+
 def test_odd_rows(table):
     texts = [(1, None), (2, ""), (3, "\n \n"), (None, "same"), (4, "same")] + [(i, "other\r\nsame") for i in range(5, 20)]
     got = cleaned(table, texts)

@@ -6,6 +6,8 @@ benchmark are joined with those of the documents.  Every hit says how an item
 lies on a document; the words around it are then compared one by one, and
 replaced words are tolerated.
 
+Items too short for a mask are hashed as a whole and found as exact copies.
+
 Scale: a table of 2^24 bits, a size that no benchmark can exceed, lets tasks
 drop nearly all document hashes before the join.  Texts are read again only
 for documents with a hit.
@@ -13,7 +15,7 @@ for documents with a hit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,31 +27,36 @@ from tidepool.llm.words import Words, mix, words
 from tidepool.sources.landing import land
 
 MASKS = ("11011011", "1110010011", "101100111")
+SHORTEST = min(map(len, MASKS))
 BITS = 24
 
 
-def seeds(w: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(word position in the slice, hash) of every place where a mask fits into one text."""
+def seeds(w: Words, masks: Sequence[str] = MASKS) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """(mask, word position in the slice, hash) of every place where a mask fits into one text."""
     row = w.row_of_word()
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
         last = len(w.hashes) - len(mask) + 1
         if last <= 0:
             continue
-        h = np.full(last, number + 1, np.uint64)
+        h = np.full(last, int(mask, 2), np.uint64)
         for i, used in enumerate(mask):
             if used == "1":
                 h = h * np.uint64(0x9E3779B97F4A7C15) + w.hashes[i:i + last]
         at = np.flatnonzero(row[:last] == row[len(mask) - 1:])
-        yield at, mix(h[at])
+        yield mask, at, mix(h[at])
 
 
-def _seed_rows(bits: np.ndarray | None):
+def _seed_rows(bits: np.ndarray | None, masks: Sequence[str]):
+    """Seeds of documents that are in ``bits``; without ``bits`` those of items, where a mask below the shortest fits whole ones."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = None if bits is None else np.unpackbits(bits).view(bool)
         for batch in batches:
             for w in words(batch.column(1), punctuation=False):
                 row = w.row_of_word()
-                for at, h in seeds(w):
+                for mask, at, h in seeds(w, masks):
+                    if known is None and len(mask) < SHORTEST:
+                        whole = np.diff(w.offsets)[row[at]] == len(mask)
+                        at, h = at[whole], h[whole]
                     if known is not None:
                         maybe = known[(h >> np.uint64(64 - BITS)).astype(np.int64)]
                         at, h = at[maybe], h[maybe]
@@ -93,7 +100,7 @@ def _verify(min_words: int):
     return verify
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 10, doc_id: str = "doc_id", text: str = "text",
+def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 10, least_words: int = 4, doc_id: str = "doc_id", text: str = "text",
                  item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """(doc_id, item_id, start_word, words, equal_words): the longest overlap of each document with each item.
 
@@ -101,8 +108,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 10, doc
     item if that is shorter, and at most one replaced word for every two equal
     ones.  Case and punctuation of ASCII are ignored.
 
-    Items of fewer words than the shortest mask cannot be found.  Null and
-    empty texts overlap with nothing, rows with a null id are left out, and
+    Items of fewer than ``least_words`` words turn up in ordinary text by
+    chance and are not looked for.  Null and empty texts overlap with nothing, rows with a null id are left out, and
     repeated rows give one result.  Other columns are not read.
     """
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).where(
@@ -110,12 +117,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 10, doc
     items = benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.col(item_text).cast("string").alias(
         "item")).where("item_id is not null and item is not null").distinct()
     schema = "id long, place long, seed long"
-    wanted = land(items.mapInArrow(_seed_rows(None), schema), "benchmark_seeds")
+    masks = [*MASKS, *["1" * n for n in range(least_words, SHORTEST)]]
+    wanted = land(items.mapInArrow(_seed_rows(None, masks), schema), "benchmark_seeds")
     number = F.shiftrightunsigned("seed", 64 - BITS).cast("int")
     bits = np.zeros(1 << BITS, bool)
     bits[wanted.select(number.alias("number")).distinct().toArrow()["number"].to_numpy()] = True
 
-    found = plain.mapInArrow(_seed_rows(np.packbits(bits)), schema)
+    found = plain.mapInArrow(_seed_rows(np.packbits(bits), masks), schema)
     hits = found.withColumnsRenamed({"id": "doc_id", "place": "at"}).join(
         wanted.withColumnRenamed("id", "item_id"), "seed").select(
         "doc_id", "item_id", (F.col("at") - F.col("place")).alias("shift")).distinct()

@@ -2,9 +2,9 @@
 
 Lines are parsed to a fixed depth: by their number of words, then by their two
 leading words, then by the remaining words.  Words with a digit are variable
-fields.  Where other words vary, a line of eight words or more still meets its
-kind in the template of its first or of its second half.  A template that
-recurs over documents is dropped from all but the first of them.
+fields.  Other words may vary in one place: a template leaves out one quarter of
+the line's words, and all others have to be equal.  A template that recurs over
+documents is dropped from all but the first of them.
 
 So is a passage of 50 words or more that two documents share, over however many
 lines it runs.  From each line on, and from each line back, the fewest lines
@@ -29,15 +29,15 @@ from tidepool.llm.words import mix, words
 from tidepool.sources.landing import land
 
 PASSAGE_WORDS = 50
-HALVED_WORDS = 8
+VARIED_WORDS = 4
 _FIELD = np.uint64(0x5851F42D4C957F2D)
 
 
 def templates(texts: pa.Array) -> Iterator[tuple]:
-    """(words, first byte, end, row, number of words and templates of each line) for slices of texts.
+    """(words, first byte, end, row, number of words and hashes of each line) for slices of texts.
 
-    Only lines with words are listed.  The three columns of templates are the
-    whole line's and those of its halves; the latter are 0 for short lines.
+    Only lines with words are listed.  The first column of hashes is the whole
+    line's, the others leave out its second, third or last quarter.
     """
     for w in words(texts):
         digits = np.concatenate(([0], np.cumsum((w.data >= 48) & (w.data <= 57))))
@@ -54,13 +54,21 @@ def templates(texts: pa.Array) -> Iterator[tuple]:
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(spread)))
         part = lambda a, b, seed: mix((sums[b] - sums[a]) + n.astype(np.uint64) * np.uint64(0x2545F4914F6CDD1D), seed)
         lead = part(at, at + np.minimum(n, 2), 0)
-        keys = np.stack([mix(lead + part(at, at + n, 1)), mix(lead + part(at, at + n // 2, 2)), part(at + n // 2, at + n, 3)], axis=1)
-        keys[n < HALVED_WORDS, 1:] = 0
+        quarters = [part(at, at + n, 1)]
+        for i in (1, 2, 3):
+            a, b = at + n * i // 4, at + n * (i + 1) // 4
+            quarters.append(mix((sums[at + n] - sums[b]) + (sums[a] - sums[at]) + n.astype(np.uint64), i + 1))
+        keys = mix(lead[:, None] + np.stack(quarters, axis=1))
         edges = np.concatenate(([0], breaks + 1, [len(w.data)]))
         first, row = edges[line[at]], row[at]
         yield w, np.maximum(first, w.bounds[row]), np.minimum(edges[line[at] + 1], w.bounds[row + 1]), row, n, keys
 
 
+def used(n: np.ndarray) -> np.ndarray:
+    """Which hashes are the templates of lines of ``n`` words; very short lines have to be equal as a whole."""
+    return (n < VARIED_WORDS)[:, None] == np.array([True, False, False, False])
+
+
 def windows(row: np.ndarray, n: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first line, last line, key) of the shortest runs of lines with ``PASSAGE_WORDS`` words, from and up to each line."""
     lines, total = np.arange(len(n)), np.concatenate(([0], np.cumsum(n)))
@@ -80,9 +88,9 @@ def _emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for w, _, _, row, n, keys in templates(batch.column(1)):
             first, _, passages = windows(row, n, keys)
-            long = np.repeat([False, True], [keys.size, len(passages)])
-            row, key = np.concatenate((np.repeat(row, 3), row[first])), np.concatenate((keys.ravel(), passages))
-            row, long, key = row[key != 0], long[key != 0], key[key != 0]
+            line, place = np.nonzero(used(n))
+            long = np.repeat([False, True], [len(line), len(passages)])
+            row, key = np.concatenate((row[line], row[first])), np.concatenate((keys[line, place], passages))
             _, once = np.unique(mix(row.astype(np.uint64), 5) ^ key, return_index=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(w.first + row[once])), pa.array(key[once].view(np.int64)), pa.array(long[once])],
@@ -102,7 +110,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 first, last, passages = windows(row[a:b], n[a:b], keys[a:b])
                 shared = np.isin(passages, dropped)
                 cover = np.bincount(first[shared], minlength=b - a + 1) - np.bincount(last[shared] + 1, minlength=b - a + 1)
-                gone = np.isin(keys[a:b], dropped).any(axis=1) | (np.cumsum(cover)[:-1] > 0)
+                gone = (np.isin(keys[a:b], dropped) & used(n[a:b])).any(axis=1) | (np.cumsum(cover)[:-1] > 0)
                 at, end = w.bounds[r:r + 2].tolist()
                 pieces = []
                 for s, e in zip(starts[a:b][gone].tolist(), ends[a:b][gone].tolist()):
