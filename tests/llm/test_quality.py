@@ -74,3 +74,15 @@ def test_junk_is_rejected_and_clean_text_stays(spark, sf01):
     good = [r.kept for r in judged if r.quality == 1]
     poor = [r.kept for r in judged if r.quality == 0]
     assert sum(good) >= 0.97 * len(good) and sum(poor) <= 0.4 * len(poor)
+
+
+def test_keeping_fluent_documents_equals_judging_them(table, spark, sf01):
+    docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
+    docs = docs.selectExpr("doc_id", "text", "lang", "n_chars AS kept")
+    docs = docs.union(docs.limit(5)).union(docs.limit(1).selectExpr("null", "null", "null", "null"))
+    good = labels.where("quality = 1").select("doc_id")
+    judged = quality.judge(docs.drop("kept"), good)
+    kept = quality.keep_fluent(docs, good)
+    assert kept.columns == docs.columns
+    key = lambda df: sorted((r.doc_id or -1, r.text or "") for r in df.collect())
+    assert key(kept) == key(judged.where("kept")) and 0 < judged.where("not kept").count()

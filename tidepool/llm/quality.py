@@ -17,14 +17,13 @@ Words are 31-bit hashes, so that a pair is one number.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.sieve import sieve
+from tidepool.llm.sieve import sieve, without
 from tidepool.llm.words import words
 from tidepool.operators.joins import salted_lookup
 from tidepool.sources.landing import land
@@ -172,12 +171,25 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     return whole.select("key", mean("value").alias("perplexity"), mean("shared").alias("left_out"))
 
 
-def _limit(values: Column, quantile: float) -> Column:
-    """The quantile of a group, which too small a group does not reach: there the upper half's log-normal fit may be higher."""
-    at = lambda q: F.percentile_approx(values, q, 10_000)
-    reach = NormalDist().inv_cdf(quantile) / NormalDist().inv_cdf(0.9)
-    fit = at(0.5) * F.pow(at(0.9) / at(0.5), F.lit(reach))
-    return F.when(F.count(values) * (1 - quantile) < 1, F.greatest(at(quantile), fit)).otherwise(at(quantile))
+def _document_key(doc_id: str, text: str) -> Column:
+    return F.xxhash64(F.col(doc_id).cast("long"), F.col(text).cast("string"))
+
+
+def _measure(docs: DataFrame, trusted: DataFrame, quantile: float, doc_id: str, text: str, lang: str,
+             frequent: int) -> tuple[DataFrame, DataFrame]:
+    """(__key, perplexity) of all documents with words, and (__lang, threshold) of the languages with trusted ones."""
+    plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(lang).cast("string").alias("__lang"),
+                        F.col(text).cast("string").alias("text"), _document_key(doc_id, text).alias("key"))
+    good = trusted.select(F.col(trusted.columns[0]).cast("long").alias("doc_id")).distinct()
+    model = train(sieve(plain, "doc_id", good).join(good, "doc_id", "left_semi").select("text"), frequent)
+    scores = land(perplexities(plain.select("key", "text"), model), "perplexities")
+    own = plain.select("key", "doc_id", "__lang").join(good, "doc_id", "left_semi").join(scores, "key")
+    # the fewer documents a quantile is taken from, the further the true one may lie above it
+    limit = F.percentile_approx("left_out", quantile, 10_000) * (1 + 1 / F.sqrt(F.count("left_out")))
+    limits = land(own.groupBy("__lang").agg(limit.alias("threshold")), "limits")
+    scores = scores.join(own.select("key", F.lit(True).alias("own")).distinct(), "key", "left").select(
+        F.col("key").alias("__key"), F.when(F.col("own"), F.col("left_out")).otherwise(F.col("perplexity")).alias("perplexity"))
+    return land(scores, "scores"), limits
 
 
 def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, doc_id: str = "doc_id", text: str = "text",
@@ -186,7 +198,8 @@ def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, doc_id: s
 
     ``trusted`` has one column, the ids of the documents that are known to be
     good; the model is trained on all of them.  A language's threshold is the
-    ``quantile`` of its trusted documents' perplexities.  Trusted documents are
+    ``quantile`` of the perplexities of its n trusted documents, plus a margin
+    of one part in the square root of n.  Trusted documents are
     measured with counts reduced by one document's part, so that none vouches
     for itself.
 
@@ -195,17 +208,20 @@ def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, doc_id: s
     documents.  A null language is a language of its own.  Repeated rows are
     judged as often as they come.
     """
-    key = F.xxhash64(F.col(doc_id).cast("long"), F.col(text).cast("string"))
-    plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(lang).cast("string").alias("__lang"),
-                        F.col(text).cast("string").alias("text"), key.alias("key"))
-    good = trusted.select(F.col(trusted.columns[0]).cast("long").alias("doc_id")).distinct()
-    model = train(sieve(plain, "doc_id", good).join(good, "doc_id", "left_semi").select("text"), frequent)
-    scores = land(perplexities(plain.select("key", "text"), model), "perplexities")
-    own = plain.select("key", "doc_id", "__lang").join(good, "doc_id", "left_semi").join(scores, "key")
-    limits = land(own.groupBy("__lang").agg(_limit(F.col("left_out"), quantile).alias("threshold")), "limits")
-    scores = scores.join(own.select("key", F.lit(True).alias("own")).distinct(), "key", "left").select(
-        F.col("key").alias("__key"), F.when(F.col("own"), F.col("left_out")).otherwise(F.col("perplexity")).alias("perplexity"))
-    judged = docs.drop("threshold", "perplexity").withColumns({"__key": key, "__lang": F.col(lang).cast("string")})
-    judged = judged.join(land(scores, "scores"), "__key", "left")
-    judged = salted_lookup(judged, limits, ["__lang"], [doc_id])
+    scores, limits = _measure(docs, trusted, quantile, doc_id, text, lang, frequent)
+    judged = docs.drop("threshold", "perplexity").withColumns({"__key": _document_key(doc_id, text), "__lang": F.col(lang).cast("string")})
+    judged = salted_lookup(judged.join(scores, "__key", "left"), limits, ["__lang"], [doc_id])
     return judged.drop("__lang", "__key").withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
+
+
+def keep_fluent(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, doc_id: str = "doc_id", text: str = "text",
+                lang: str = "lang", frequent: int = FREQUENT) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, as they came.
+
+    Texts are not shuffled to meet their verdict, but for those of documents
+    that are rejected or look like one by a hash.
+    """
+    scores, limits = _measure(docs, trusted, quantile, doc_id, text, lang, frequent)
+    rows = docs.select(_document_key(doc_id, text).alias("__key"), F.col(lang).cast("string").alias("__lang")).join(scores, "__key")
+    rejected = salted_lookup(rows, limits, ["__lang"], ["__key"]).where("perplexity > threshold").select("__key").distinct()
+    return without(docs, _document_key(doc_id, text), land(rejected, "rejected"))
