@@ -21,7 +21,7 @@ SHARDS = 24
 def keep_fluent(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that read far less like text than the documents labelled as good."""
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return quality.judge(docs, good).where("kept").select(docs.columns)
+    return quality.keep_fluent(docs, good)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +39,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that every source has its share of the words."""
-    mixed = mixing.mix(docs, F.regexp_count("text", F.lit(WORD))).where("copies > 0")
-    return mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    # columns of the documents keep their values, whatever the mix adds
+    marked = docs.toDF(*[f"in_{c}" for c in docs.columns])
+    mixed = mixing.mix(marked, F.regexp_count("in_text", F.lit(WORD)), doc_id="in_doc_id", source="in_source", text="in_text")
+    copies = mixed.where("copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return copies.select(*[F.col(f"in_{c}").alias(c) for c in docs.columns])
 
 
 def pack_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
