@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oracle import data_root
 from tidepool.plans import logs, sensors
 from tidepool.sources.tables import read_table
-from tidepool.streaming import bounces, stateful
+from tidepool.streaming import arrivals, bounces, stateful
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -20,6 +20,13 @@ def test_expiring_counts_equal_the_batch_form(spark, folder):
     assert rows(stateful.expiring_value_counts_streaming(spark, root)) == rows(sensors.expiring_value_counts(spark, root))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_lateness_equals_the_batch_form_across_restarts(spark, folder):
+    root = f"{data_root()}/{folder}"
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    assert rows(arrivals.late_data_classify_streaming(spark, root)) == rows(sensors.late_data_classify(spark, root))
+
+
 LOG = "partition int, offset long, timestamp timestamp, value string"
 
 

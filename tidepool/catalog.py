@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tidepool.plans import seismic
+from tidepool.streaming import arrivals
 from tidepool.streaming import bounces as bounce_streams
 from tidepool.streaming import jobs as streaming_jobs
 from tidepool.streaming import orders as order_streams
@@ -100,6 +101,7 @@ JOBS = {
     "brand_sales_streaming": warehouse_streams.brand_sales_streaming,
     "order_payment_timeout_streaming": order_streams.order_payment_timeout_streaming,
     "bounce_detail_streaming": bounce_streams.bounce_detail_streaming,
+    "late_data_classify_streaming": arrivals.late_data_classify_streaming,
     "expiring_value_counts_streaming": stateful.expiring_value_counts_streaming,
     "keyword_segmentation_dictionary": traffic.keyword_segmentation_dictionary,
     "quarantined_sensor_lines": sensors.quarantined_lines,

@@ -11,7 +11,7 @@ own partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tidepool.streaming.storage import new_run_dir
 
@@ -27,6 +27,15 @@ def land(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of plans that are not needed any more, since their results were landed.
+
+    Spark deletes them when the garbage of its driver is collected, which may
+    be half an hour later; a job with several large steps needs the disk before.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def store_by_day(df: DataFrame, day: Column, path: str) -> DataFrame:
     """Write ``df`` partitioned by ``day`` to the new folder ``path`` and return the stored table.
 

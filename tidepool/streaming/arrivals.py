@@ -10,22 +10,26 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.operators.scan import running_aggregates
+from tidepool.functions.timefmt import fits_timestamp
+from tidepool.operators.lateness import with_class
+from tidepool.operators.scan import running_aggregates, sequence_bucket
+from tidepool.plans.sensors import readings_of
+from tidepool.sources.tables import read_table
 from tidepool.streaming.folding import add_part, state_before
-from tidepool.streaming.sinks import run_available
+from tidepool.streaming.sinks import read_batches, run_available
+from tidepool.streaming.storage import new_run_dir
 
 
 def _newest(rows: DataFrame) -> DataFrame:
     return rows.agg(F.max("newest").alias("newest"))
 
 
-def mark_late(rows: DataFrame, batch_id: int, target: str, order: Sequence[str], bucket: Column, time: str,
-              allowed: int) -> DataFrame:
-    """Add ``late``: whether ``time``, a number, is more than ``allowed`` below that of any row read before.
+def with_newest(rows: DataFrame, batch_id: int, target: str, order: Sequence[str], bucket: Column, time: str) -> DataFrame:
+    """Add ``newest``: the largest ``time``, a number, of all rows read before; null for the very first.
 
     Rows are read in ``order``, batch after batch; ``bucket`` is a number that
     never falls along it and cuts a batch into parts for the tasks.  The newest
@@ -34,10 +38,35 @@ def mark_late(rows: DataFrame, batch_id: int, target: str, order: Sequence[str],
     before = None
     if batch_id:
         before = state_before(rows.sparkSession, target, batch_id, _newest).first().newest
-    marked = running_aggregates(rows, [], order, {"__newest": ("max", F.col(time))}, bucket, inclusive=False)
-    newest = F.greatest("__newest", F.lit(before).cast("long"))
     add_part(rows.select(F.col(time).cast("long").alias("newest")), batch_id, target, _newest)
-    return marked.withColumn("late", F.coalesce(F.col(time) < newest - allowed, F.lit(False))).drop("__newest")
+    marked = running_aggregates(rows, [], order, {"newest": ("max", F.col(time))}, bucket, inclusive=False)
+    return marked.withColumn("newest", F.greatest("newest", F.lit(before).cast("long")))
+
+
+def mark_late(rows: DataFrame, batch_id: int, target: str, order: Sequence[str], bucket: Column, time: str,
+              allowed: int) -> DataFrame:
+    """Add ``late``: whether ``time`` is more than ``allowed`` below that of any row read before, as in :func:`with_newest`."""
+    marked = with_newest(rows, batch_id, target, order, bucket, time)
+    return marked.withColumn("late", F.coalesce(F.col(time) < F.col("newest") - allowed, F.lit(False))).drop("newest")
+
+
+def start_lateness(lines: DataFrame, target: str, checkpoint: str, size: int = 10, delay: int = 3, allowed: int = 2) -> StreamingQuery:
+    """Tell sensor readings that are on time or accepted late from those that are too late, which have an output of their own."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        readings = readings_of(batch).where(fits_timestamp(F.col("ts")))
+        timed = with_newest(readings, batch_id, f"{target}/newest", ["seq"], sequence_bucket("seq"), "ts")
+        classed = with_class(timed, "newest", "ts", size, delay, allowed).select("seq", "id", "ts", "window_start", "class")
+        for output, rows in (("accepted", "class != 'late'"), ("late", "class = 'late'")):
+            classed.where(rows).write.mode("overwrite").parquet(f"{target}/{output}/batch_id={batch_id}")
+    return (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+            .trigger(availableNow=True).start())
+
+
+def late_data_classify_streaming(spark: SparkSession, root: str) -> DataFrame:
+    """Lateness of the readings of the sensor feed, delivered in three pieces with a restart after each; both outputs."""
+    run = new_run_dir(spark, "lateness")
+    replay(read_table(spark, root, "sensor_feed"), "seq", f"{run}/feed", lambda s: start_lateness(s, run, f"{run}/checkpoint"))
+    return read_batches(spark, f"{run}/accepted").unionByName(read_batches(spark, f"{run}/late")).drop("batch_id")
 
 
 def replay(records: DataFrame, order: str, source: str, start: Callable[[DataFrame], StreamingQuery], pieces: int = 3) -> None:
