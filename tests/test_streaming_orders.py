@@ -73,7 +73,7 @@ def test_borders_copies_and_late_events(spark, tmp_path, pieces):
 
     def run(records):
         run_available(lambda: orders.start_order_events(records, out, f"{out}/a"))
-        events = spark.readStream.schema(orders._EVENT).option("recursiveFileLookup", "true").parquet(f"{out}/events")
+        events = spark.readStream.schema(orders.EVENT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{out}/events")
         return orders.start_order_outcomes(events, f"{out}/outcomes", f"{out}/b")
     replay(spark.createDataFrame(rows, RECORD), "timestamp", f"{out}/topic", run, pieces)
     wanted, late = expected(rows)

@@ -22,7 +22,7 @@ from tidepool.streaming.sinks import read_batches, run_available
 from tidepool.streaming.storage import new_run_dir
 
 PAY_WITHIN = 905
-_EVENT = ("kind string, digest string, timestamp timestamp, partition int, offset long, order_id string, user_id string, "
+EVENT_SCHEMA = ("kind string, digest string, timestamp timestamp, partition int, offset long, order_id string, user_id string, "
           f"total_amount {MONEY}, ts long, late boolean")
 
 
@@ -90,7 +90,7 @@ def order_payment_timeout_streaming(spark: SparkSession, root: str) -> DataFrame
 
     def start(records: DataFrame) -> StreamingQuery:
         run_available(lambda: start_order_events(records, run, f"{run}/checkpoints/events"))
-        events = spark.readStream.schema(_EVENT).option("recursiveFileLookup", "true").parquet(f"{run}/events")
+        events = spark.readStream.schema(EVENT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{run}/events")
         return start_order_outcomes(events, f"{run}/outcomes", f"{run}/checkpoints/outcomes")
     topic = read_table(spark, root, "db_change_records").select("partition", "offset", "timestamp", "value")
     replay(topic, "timestamp", f"{run}/topic", start)
