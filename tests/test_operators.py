@@ -172,6 +172,17 @@ def test_custom_aggregate_partial_then_final(spark):
     assert opened.agg(F.sum("v")).first()[0] == sum(range(50)) + 5 + 51
 
 
+def test_custom_aggregate_folds_before_the_shuffle(spark):
+    from tidepool.operators.custom import custom_aggregate
+    rows = [(None if i % 5 == 0 else f"k{i % 3}", i) for i in range(900)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(3)
+    # every state counts how many tasks it was merged from
+    got = custom_aggregate(df, ["k"], lambda: [0, 0], lambda s, p: [s[0] + len(p), 1], lambda a, b: [a[0] + b[0], a[1] + b[1]],
+                           lambda s: f"{s[0]} {s[1]}", "out", "string")
+    counts = {k: sum(r[0] == k for r in rows) for k in {r[0] for r in rows}}
+    assert {r.k: r.out for r in got.collect()} == {k: f"{n} 3" for k, n in counts.items()}
+
+
 def test_retained_join_bound(spark):
     from tidepool.operators.joins import retained_join
     left = spark.createDataFrame([("o1", 100), ("o2", 100)], "k string, t long")

@@ -15,9 +15,10 @@ from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+STATES_PER_TASK = 100_000
+
 
 def map_with_setup(df: DataFrame, setup: Callable[[], Any], fn: Callable[[Any, pd.DataFrame], pd.DataFrame],
                    schema: StructType | str, teardown: Callable[[Any], None] | None = None) -> DataFrame:
@@ -38,32 +39,37 @@ def custom_aggregate(df: DataFrame, keys: Sequence[str], create: Callable[[], An
                      result: Callable[[Any], Any], out: str, out_type: str) -> DataFrame:
     """A user aggregate with create / add / merge / result functions, partial then final.
 
-    States must be JSON-serialisable.  Each key is first folded within each
-    input partition (``add`` over that partition's rows of the key), then the
-    partial states of a key are merged and finished.
+    States must be JSON-serialisable.  Each task folds its rows (``add``) before
+    anything is shuffled, so a hot key sends one state per task.  The states of
+    a key are then merged and finished.  A task that meets very many keys sends
+    what it has and starts anew, so its memory stays bounded.
     """
     keys = list(keys)
     key_fields = [df.schema[k] for k in keys]
-    part_schema = StructType(key_fields + [StructField("__part", StringType()), StructField("__state", StringType())])
-    tagged = df.withColumn("__part", F.spark_partition_id().cast("string"))
 
-    def partial(pdf: pd.DataFrame) -> pd.DataFrame:
-        state = add(create(), pdf.drop(columns=["__part"]))
-        row = {k: [pdf[k].iloc[0]] for k in keys}
-        row["__part"] = [pdf["__part"].iloc[0]]
-        row["__state"] = [json.dumps(state)]
-        return pd.DataFrame(row)
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        states: dict[tuple, Any] = {}
+
+        def folded() -> pd.DataFrame:
+            rows = pd.DataFrame(list(states), columns=keys, dtype=object)
+            return rows.assign(__state=[json.dumps(s) for s in states.values()])
+        for batch in batches:
+            for key, rows in batch.groupby(keys, dropna=False, sort=False):
+                key = tuple(None if pd.isna(k) else k for k in key)
+                states[key] = add(states[key] if key in states else create(), rows)
+            if len(states) > STATES_PER_TASK:
+                yield folded()
+                states = {}
+        yield folded()
 
-    parts = tagged.groupBy(*keys, "__part").applyInPandas(partial, part_schema)
+    parts = df.mapInPandas(partial, StructType(key_fields + [StructField("__state", StringType())]))
     final_schema = StructType(key_fields + [StructField(out, _parse_type(out_type))])
 
     def final(pdf: pd.DataFrame) -> pd.DataFrame:
         state = create()
         for s in pdf["__state"]:
             state = merge(state, json.loads(s))
-        row = {k: [pdf[k].iloc[0]] for k in keys}
-        row[out] = [result(state)]
-        return pd.DataFrame(row)
+        return pdf[keys].head(1).assign(**{out: [result(state)]})
 
     return parts.groupBy(*keys).applyInPandas(final, final_schema)
 
