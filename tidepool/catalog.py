@@ -7,7 +7,8 @@ from tidepool.streaming import arrivals
 from tidepool.streaming import bounces as bounce_streams
 from tidepool.streaming import jobs as streaming_jobs
 from tidepool.streaming import orders as order_streams
-from tidepool.streaming import stateful
+from tidepool.streaming import sessions as session_streams
+from tidepool.streaming import stateful, upserts
 from tidepool.streaming import warehouse as warehouse_streams
 from tidepool.plans import clicks, dimensions, logs, reports, sensors, text, topics, trade, traffic, warehouse
 
@@ -103,6 +104,10 @@ JOBS = {
     "bounce_detail_streaming": bounce_streams.bounce_detail_streaming,
     "late_data_classify_streaming": arrivals.late_data_classify_streaming,
     "expiring_value_counts_streaming": stateful.expiring_value_counts_streaming,
+    "session_window_count_streaming": session_streams.session_window_count_streaming,
+    "dynamic_session_window_streaming": session_streams.dynamic_session_window_streaming,
+    "sensor_alarm_streaming": session_streams.sensor_alarm_streaming,
+    "open_carts_streaming": upserts.open_carts_streaming,
     "keyword_segmentation_dictionary": traffic.keyword_segmentation_dictionary,
     "quarantined_sensor_lines": sensors.quarantined_lines,
     "dirty_logs": logs.dirty_logs,

@@ -44,13 +44,20 @@ def timed_readings(spark: SparkSession, root: str, stream: str = "sensor") -> Da
     return readings(spark, root, stream).where(fits_timestamp(F.col("ts")))
 
 
-def thresholds(spark: SparkSession, root: str) -> DataFrame:
+def thresholds_of(lines: DataFrame) -> DataFrame:
     """Threshold lines that are a plain 32-bit integer: ``seq, threshold``."""
-    df = sensor_lines(spark, root).where(F.col("stream") == "threshold")
+    df = lines.where(F.col("stream") == "threshold")
     return (df.select("seq", strict_int(F.col("line"), "int").alias("threshold"))
               .where(F.col("threshold").isNotNull()))
 
 
+def with_threshold(readings: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add ``threshold``: the latest change that arrived before each reading; null before the first."""
+    both = readings.withColumn("__reading", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+    scanned = running_aggregates(both, [], ["seq"], {"__t": ("last", F.col("threshold"))}, sequence_bucket("seq"))
+    return scanned.where("__reading").withColumn("threshold", F.col("__t")).drop("__reading", "__t")
+
+
 def _event_time():
     return F.timestamp_seconds(F.col("ts"))
 
@@ -116,7 +123,7 @@ def sensor_union(spark: SparkSession, root: str) -> DataFrame:
 def sensor_threshold_co_map(spark: SparkSession, root: str) -> DataFrame:
     """Readings (as their id) and thresholds (as plain decimal text) merged into one text stream."""
     return routing.co_map(
-        readings(spark, root), thresholds(spark, root),
+        readings(spark, root), thresholds_of(sensor_lines(spark, root)),
         {"seq": F.col("seq"), "source": F.lit("reading"), "text": F.col("id")},
         {"seq": F.col("seq"), "source": F.lit("threshold"), "text": F.col("threshold").cast("string")},
     )
@@ -325,13 +332,9 @@ def interval_join_on_time(spark: SparkSession, root: str, lower: int = -2, upper
 
 def threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Readings above the latest threshold that arrived before them (0 before the first)."""
-    r = readings(spark, root).select("seq", "id", "vc", F.lit(None).cast("int").alias("threshold"))
-    t = thresholds(spark, root).select("seq", F.lit(None).cast("string").alias("id"),
-                                       F.lit(None).cast("int").alias("vc"), "threshold")
-    both = r.unionByName(t).withColumn("is_reading", F.col("id").isNotNull())
-    scanned = running_aggregates(both, [], ["seq"], {"__t": ("last", F.col("threshold"))}, sequence_bucket("seq"))
-    return (scanned.where("is_reading")
-            .select("seq", "id", "vc", F.coalesce(F.col("__t"), F.lit(0)).cast("int").alias("threshold"))
+    lines = sensor_lines(spark, root)
+    limited = with_threshold(readings_of(lines), thresholds_of(lines))
+    return (limited.select("seq", "id", "vc", F.coalesce("threshold", F.lit(0)).cast("int").alias("threshold"))
             .where(F.col("vc") > F.col("threshold")))
 
 

@@ -43,6 +43,11 @@ def with_newest(rows: DataFrame, batch_id: int, target: str, order: Sequence[str
     return marked.withColumn("newest", F.greatest("newest", F.lit(before).cast("long")))
 
 
+def newest_after(spark: SparkSession, target: str, batch_id: int) -> int | None:
+    """The largest time up to and including a batch that :func:`with_newest` has read; null before any row."""
+    return state_before(spark, target, batch_id + 1, _newest).first().newest
+
+
 def mark_late(rows: DataFrame, batch_id: int, target: str, order: Sequence[str], bucket: Column, time: str,
               allowed: int) -> DataFrame:
     """Add ``late``: whether ``time`` is more than ``allowed`` below that of any row read before, as in :func:`with_newest`."""
