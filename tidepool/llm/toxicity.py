@@ -6,10 +6,13 @@ has a short vector for each, and the product of two vectors says how much more
 or less toxic two terms are together than apart.
 
 The model learns from at most ``max_rows`` labels, picked by a hash of the id.
-Terms whose toxic count is ``LEAST_SPREAD`` standard deviations or more from
-what chance would give are kept, at most ``FEATURES`` of them, and only those
-are gathered for the fit.  Model and sample have fixed limits, so neither grows
-with the corpus, and every document is scored in a single pass.
+Two kinds of terms take part, however many there are: those whose toxic count
+is ``LEAST_SPREAD`` deviations or more from what chance would give, and those
+common enough to show what they mean together with others, even if each alone
+says nothing.  A word found in three documents, all toxic, is of the first kind
+where few documents are toxic.  The number of terms is bounded by their hash and
+the sample by ``max_rows``, so neither grows with the corpus, and every document
+is scored in a single pass.
 """
 
 from __future__ import annotations
@@ -25,9 +28,11 @@ from tidepool.llm.words import mix, words
 from tidepool.sources.landing import land
 
 TERM_BITS = 20
-FEATURES = 2048
-LEAST_SPREAD = 2.5
+LEAST_SPREAD = 3.0
+COMMON_SHARE = 0.1
+COMMON_ROWS = 200
 FACTORS = 4
+BATCH = 64
 
 
 def terms(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -89,27 +94,38 @@ class Machine:
         """Chance that each of ``n`` documents is toxic."""
         return 1 / (1 + np.exp(-np.clip(self._logits(row, feature, n)[0], -30, 30)))
 
-    def fit(self, row: np.ndarray, feature: np.ndarray, labels: np.ndarray, rounds: int = 300, rate: float = 0.05,
-            shrink: float = 2e-4) -> None:
-        """Minimise the logistic loss by adaptive gradient steps over the whole sample."""
+    def fit(self, row: np.ndarray, feature: np.ndarray, labels: np.ndarray, rounds: int = 20, rate: float = 0.05,
+            shrink: float = 1e-4) -> None:
+        """Minimise the logistic loss by adaptive gradient steps over small batches; ``row`` ascends."""
         n = len(labels)
+        rng = np.random.default_rng(11)
         share = min(max(labels.mean(), 1e-4), 1 - 1e-4)
         self.bias = float(np.log(share / (1 - share)))
-        grown = [np.full_like(self.weights, 1e-8), np.full_like(self.vectors, 1e-8), 1e-8]
+        starts = np.searchsorted(row, np.arange(n + 1))
+        grown_w, grown_v, grown_b = np.full_like(self.weights, 1e-4), np.full_like(self.vectors, 1e-4), 1e-4
         for _ in range(rounds):
-            logits, sums = self._logits(row, feature, n)
-            error = 1 / (1 + np.exp(-np.clip(logits, -30, 30))) - labels
-            step = np.bincount(feature, error[row], len(self.weights)) / n + shrink * self.weights
-            inner = error[row, None] * (sums[row] - self.vectors[feature])
-            bend = np.stack([np.bincount(feature, inner[:, f], len(self.weights)) for f in range(FACTORS)], axis=1) / n
-            bend += shrink * self.vectors
-            for i, (name, g) in enumerate((("weights", step), ("vectors", bend), ("bias", float(error.mean())))):
-                grown[i] = grown[i] + g * g
-                setattr(self, name, getattr(self, name) - rate * g / np.sqrt(grown[i]))
+            order = rng.permutation(n)
+            for docs in np.split(order, range(BATCH, n, BATCH)):
+                sizes = starts[docs + 1] - starts[docs]
+                at = np.arange(sizes.sum()) + np.repeat(starts[docs] - np.cumsum(sizes) + sizes, sizes)
+                here, terms_here = np.repeat(np.arange(len(docs)), sizes), feature[at]
+                logits, sums = self._logits(here, terms_here, len(docs))
+                error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - labels[docs]) / len(docs)
+                used, place = np.unique(terms_here, return_inverse=True)
+                step = np.bincount(place, error[here], len(used)) + shrink * self.weights[used]
+                inner = error[here, None] * (sums[here] - self.vectors[terms_here])
+                bend = np.stack([np.bincount(place, inner[:, f], len(used)) for f in range(FACTORS)], axis=1)
+                bend = bend + shrink * self.vectors[used]
+                grown_w[used] += step ** 2
+                grown_v[used] += bend ** 2
+                grown_b += error.sum() ** 2
+                self.weights[used] -= rate * step / np.sqrt(grown_w[used])
+                self.vectors[used] -= rate * bend / np.sqrt(grown_v[used])
+                self.bias -= float(rate * error.sum() / np.sqrt(grown_b))
 
 
 def train(labelled: DataFrame, max_rows: int) -> Machine:
-    """Fit a machine to (text, label) rows.
+    """Fit a machine to (text, label, place) rows; ``place`` puts them in an order that does not depend on the tasks.
 
     The texts stay in the tasks; the driver gets the chosen terms of at most
     ``2 * max_rows`` rows, which is more than there are unless ids repeat.
@@ -117,10 +133,11 @@ def train(labelled: DataFrame, max_rows: int) -> Machine:
     counts = labelled.mapInArrow(_count, "term long, clean long, toxic long")
     counts = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     n = labelled.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
-    wanted = (F.col("clean") + F.col("toxic")) * F.lit(n.toxic / max(n.n, 1))
-    spread = (F.col("toxic") - wanted) / F.sqrt(wanted + 1)
-    best = counts.where("clean + toxic >= 3").select("term", F.abs(spread).alias("s")).where(
-        F.col("s") >= LEAST_SPREAD).orderBy(F.desc("s"), "term").limit(FEATURES)
+    rows_with = F.col("clean") + F.col("toxic")
+    wanted = rows_with * F.lit(n.toxic / max(n.n, 1))
+    telling = F.abs(F.col("toxic") - wanted) / F.sqrt(wanted + 0.3) >= LEAST_SPREAD
+    common = (rows_with >= COMMON_ROWS) & rows_with.between(COMMON_SHARE * n.n, (1 - COMMON_SHARE) * n.n)
+    best = counts.where((rows_with >= 3) & (telling | common)).select("term")
     machine = Machine(np.sort(np.array([r.term for r in best.collect()], np.int64)))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,9 +145,9 @@ def train(labelled: DataFrame, max_rows: int) -> Machine:
             row, feature = machine.features(b.column(0))
             ends = np.searchsorted(row, np.arange(b.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(
-                feature.astype(np.int32))), b.column(1)], names=["features", "label"])
+                feature.astype(np.int32))), b.column(1), b.column(2)], names=["features", "label", "place"])
 
-    rows = labelled.mapInArrow(gather, "features array<int>, label int").limit(2 * max_rows).toArrow()
+    rows = labelled.mapInArrow(gather, "features array<int>, label int, place long").limit(2 * max_rows).toArrow().sort_by("place")
     lists = rows["features"].combine_chunks()
     if n.toxic and len(lists):
         machine.fit(np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy().astype(
@@ -153,7 +170,8 @@ def score(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, max_rows:
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("doc_id"), F.col(label).cast("int").alias("label")).distinct()
     sample = known.orderBy(F.xxhash64("doc_id", "label"), "doc_id", "label").limit(max_rows)
-    labelled = land(plain.join(F.broadcast(sample), "doc_id").select("text", "label"), "labelled")
+    labelled = land(plain.join(F.broadcast(sample), "doc_id").select(
+        "text", "label", F.xxhash64("doc_id", "label", "text").alias("place")), "labelled")
     machine = train(labelled, max_rows)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
