@@ -1,10 +1,12 @@
 """URL filter: configured rules, and a tree of path templates for the addresses that no rule covers.
 
 Per host, path segments that vary become wildcards: those that hold a digit,
-and those of a place in the tree with many different values.  A branch whose
-share of blocked addresses does not differ from that of its siblings is merged
-with them.  A template is rejected when its blocked share, smoothed towards
-the share over all labelled addresses, is high.
+and those of a place in the tree with many different values, at any depth.  A
+branch is merged with the one above it when it has no labelled addresses, or
+when its share of blocked ones does not differ from there.  So each address is
+judged by the deepest branch that says something of its own, up to the whole
+host.  It is rejected when the blocked share there, smoothed towards the share
+over all labelled addresses, is high.
 
 Everything is made of DataFrame functions.  Addresses are counted per host and
 digit-free path before any shuffle, and the few templates that result are
@@ -21,7 +23,6 @@ from pyspark.sql import functions as F
 from tidepool.operators.joins import salted_lookup
 from tidepool.sources.landing import land
 
-DEPTH = 3
 MANY = 20
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -57,23 +58,37 @@ def _generalised(nodes: DataFrame, level: int) -> DataFrame:
     return marked.withColumn("segments", F.when(F.col("many"), wild).otherwise(F.col("segments"))).drop("above", "many")
 
 
+def _wide_levels(nodes: DataFrame) -> list[int]:
+    """The depths at which a host has many different segments; at no other can a place in its tree have as many."""
+    seen = nodes.select("host", F.posexplode("segments").alias("level", "segment")).distinct()
+    wide = seen.groupBy("host", "level").count().where(F.col("count") > MANY).select("level").distinct()
+    return sorted(r.level for r in wide.collect())
+
+
 def _verdicts(nodes: DataFrame, reject: float, strength: float) -> DataFrame:
-    """(host, key, rejected) from the labelled counts of templates, siblings merged where they look alike."""
+    """(host, key, rejected) from the labelled counts of templates, each branch merged upwards unless it differs."""
     sums = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
-    branches = nodes.groupBy("host", "segments").agg(*sums)
-    literal = F.array_max(F.transform("segments", lambda x, i: F.when(x != "*", i).otherwise(-1)))
-    branches = branches.withColumn("literal", F.coalesce(literal, F.lit(-1))).withColumn(
-        "parent", F.transform("segments", lambda x, i: F.when(i == F.col("literal"), "*").otherwise(x)))
-    parents = branches.groupBy("host", "parent").agg(F.sum("labelled").alias("all_labelled"), F.sum(
-        "blocked").alias("all_blocked"))
-    both = salted_lookup(branches, parents, ["host", "parent"], ["segments"])
-    share = F.col("all_blocked") / F.greatest("all_labelled", F.lit(1))
-    error = F.sqrt((share * (1 - share) + 0.01) / F.greatest("labelled", F.lit(1)))
-    alike = (F.col("labelled") == 0) | (F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - share) <= 2 * error)
-    pick = lambda c: F.when(alike, F.col(f"all_{c}")).otherwise(F.col(c))
+    templates = nodes.groupBy("host", "segments").agg(*sums)
+    # a branch is named by the hash of the segments that lead to it
+    above = F.transform(F.sequence(F.lit(0), F.size("segments")), lambda i: F.xxhash64(F.slice("segments", F.lit(1), i)))
+    paths = templates.withColumn("above", above).select("*", F.posexplode("above").alias("depth", "branch")).withColumn(
+        "parent", F.get("above", F.col("depth") - 1)).drop("above")
+
+    branches = land(paths.where("labelled > 0").groupBy("host", "depth", "branch", "parent").agg(*sums), "url_branches")
+    parents = branches.select("host", (F.col("depth") + 1).alias("depth"), F.col("branch").alias("parent"), (
+        F.col("blocked") / F.col("labelled")).alias("share"))
+    compared = salted_lookup(branches, parents, ["host", "depth", "parent"], ["branch"])
+    error = F.sqrt((F.col("share") * (1 - F.col("share")) + 0.01) / F.col("labelled"))
+    differs = F.abs(F.col("blocked") / F.col("labelled") - F.col("share")) > 2 * error
+    telling = compared.where((F.col("depth") == 0) | differs).select(
+        "host", "depth", "branch", F.struct("depth", "labelled", "blocked").alias("evidence"))
+
+    found = salted_lookup(paths.select("host", "segments", "depth", "branch"), telling, ["host", "depth", "branch"], ["segments"])
+    deepest = found.groupBy("host", "segments").agg(F.max("evidence").alias("evidence"))
     overall = nodes.agg((F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).alias("overall"))
-    purity = (pick("blocked") + strength * F.col("overall")) / (pick("labelled") + strength)
-    judged = both.join(F.broadcast(overall)).select("host", "segments", (purity >= reject).alias("rejected"))
+    count = lambda c: F.coalesce(F.col(f"evidence.{c}"), F.lit(0))
+    purity = (count("blocked") + strength * F.col("overall")) / (count("labelled") + strength)
+    judged = deepest.join(F.broadcast(overall)).select("host", "segments", (purity >= reject).alias("rejected"))
     return salted_lookup(nodes, judged, ["host", "segments"], ["key"]).select("host", "key", "rejected")
 
 
@@ -95,10 +110,10 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]], reject: float
     nodes = rows.groupBy("host", "key").agg(F.count("label").alias("labelled"), F.count_if(
         F.col("label") == "block").alias("blocked"))
     segments = F.filter(F.split("key", "/"), lambda x: x != "")
-    nodes = nodes.withColumn("segments", F.slice(segments, 1, DEPTH))
-    for level in range(DEPTH):
-        nodes = _generalised(land(nodes, "url_nodes"), level)
-    judged = land(_verdicts(land(nodes, "url_nodes"), reject, strength), "url_templates")
+    nodes = land(nodes.withColumn("segments", segments), "url_nodes")
+    for level in _wide_levels(nodes):
+        nodes = land(_generalised(nodes, level), "url_nodes")
+    judged = land(_verdicts(nodes, reject, strength), "url_templates")
     verdict = F.coalesce("label", F.when(F.col("rejected"), "block").otherwise("allow"))
     return salted_lookup(rows, judged, ["host", "key"], ["page_id", "path"]).select(
         "page_id", "host", "path", "rule", F.col("rejected").alias("template_rejected"), verdict.alias("verdict"))
