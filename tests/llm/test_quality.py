@@ -1,6 +1,8 @@
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidepool.llm import quality
@@ -50,6 +52,14 @@ def test_perplexity_equals_the_formula(table, frequent):
     assert all(got[i].kept for i in range(4))
 
 
+def test_parts_hold_each_pair_once():
+    texts = pa.array([*TRUSTED, "", None, "the the the"])
+    held = lambda part: [x for _, _, row, pair, n in quality.pairs(texts, part) for x in zip(row.tolist(), pair.tolist(), n.tolist())]
+    parts = [held(part) for part in range(quality.PARTS)]
+    assert sorted(x for part in parts for x in part) == held(None)
+    assert sum(len(np.unique([pair >> 32 for _, pair, _ in part])) for part in parts) == len({pair >> 32 for _, pair, _ in held(None)})
+
+
 def test_one_word_over_and_over_is_rejected(spark, sf01):
     """A made-up text of ordinary letters: a word of a trusted text, repeated."""
     docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))

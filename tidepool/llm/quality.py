@@ -10,13 +10,16 @@ Scale: the model grows with the trusted text and stays in shards.  Values of
 the most frequent pairs and words are sent to every task, in bounded number.
 The others are joined with what each document holds, counted per document; a
 bitmap of fixed size keeps most of what the model lacks out of that join.
+Pairs are counted and joined in ``PARTS`` rounds, each for a part of the first
+words, so that only one part at a time takes disk for its shuffles.
 
 Words are 31-bit hashes, so that a pair is one number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +33,25 @@ from tidepool.sources.landing import land
 
 FREQUENT = 1 << 20
 BITMAP_BITS = 27
+PARTS = 4
 _MARK = 1
 _LOW = (1 << 32) - 1
 
 
-def pairs(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first row, rows, row, pair, count) of slices of texts: each row's different word pairs in order."""
+def pairs(texts: pa.Array, part: int | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, rows, row, pair, count) of slices of texts: each row's different word pairs in order.
+
+    With ``part`` only the pairs whose first word belongs to that part.
+    """
     for w in words(texts):
         number = np.maximum(w.hashes >> np.uint64(33), np.uint64(_MARK + 1)).astype(np.int64)
         full = np.flatnonzero(np.diff(w.offsets))
         row = np.insert(w.row_of_word(), w.offsets[full + 1], full)
-        pair = (np.insert(number, w.offsets[full], _MARK) << 32) | np.insert(number, w.offsets[full + 1], _MARK)
+        before, after = np.insert(number, w.offsets[full], _MARK), np.insert(number, w.offsets[full + 1], _MARK)
+        if part is not None:
+            own = before % PARTS == part
+            row, before, after = row[own], before[own], after[own]
+        pair = (before << 32) | after
         order = np.lexsort((pair, row))
         row, pair = row[order], pair[order]
         at = np.flatnonzero(_changes(row, pair))
@@ -53,10 +64,10 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
     """Pairs of each document; ``first`` is 1 for one of the pairs that start with the same word."""
     for batch in batches:
-        for _, _, row, pair, n in pairs(batch.column(0)):
+        for _, _, row, pair, n in pairs(batch.column(0), part):
             first = _changes(row, pair >> 32).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n), pa.array(first)], names=["gram", "n", "first"])
 
@@ -81,32 +92,36 @@ def _bit(gram):
 
 
 class Model:
-    """Values of all pairs and words as a table, and what every task gets of them."""
+    """Values of all pairs and words by part, and what every task gets of them."""
 
-    def __init__(self, values: DataFrame, unknown: float, frequent: int) -> None:
+    def __init__(self, counts: list[DataFrame], known: DataFrame, values: Callable[[DataFrame, DataFrame], DataFrame],
+                 unknown: float, frequent: int) -> None:
+        """``counts`` has the pairs of each part and ``known`` all words; ``values`` gives the values of some of both."""
         self.unknown = unknown
         size = F.floor(F.log2("docs")).cast("int")
+        grams = reduce(DataFrame.union, counts)
+        both = grams.select("gram", "docs").union(known.select("word", "docs"))
         least, total = 64, 0
-        for power, n in sorted(values.groupBy(size).count().collect(), reverse=True):
+        for power, n in sorted(both.groupBy(size).count().collect(), reverse=True):
             total += n
             if total > frequent:
                 break
             least = power
-        common = values.where(size >= least).select("gram", "value", "shared").orderBy("gram").toArrow()
+        common = values(grams.where(size >= least), known.where(size >= least)).orderBy("gram").toArrow()
         self.gram, self.value, self.shared = (np.asarray(common[c]) for c in common.column_names)
-        rare = values.where(size < least)
-        bits = rare.select(_bit(F.col("gram")).alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(
-            F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
+        bits = land(both.where(size < least).select(_bit(F.col("gram")).alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(
+            F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")), "bitmap").toArrow()
         self.bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
         self.bitmap[np.asarray(bits["at"])] = np.asarray(bits["bits"])
-        self.rare = rare.select("gram", "value", "shared")
+        self.rare = [values(pairs_of_part.where(size < least), known.where((size < least) & (F.col("word") % PARTS == part)))
+                     for part, pairs_of_part in enumerate(counts)]
 
     def __getstate__(self):
         return {k: v for k, v in self.__dict__.items() if k != "rare"}
 
-    def look_up(self, texts: pa.Array) -> Iterator[tuple]:
+    def look_up(self, texts: pa.Array, part: int | None = None) -> Iterator[tuple]:
         """(first row, words and marks, sum of values, sum of shared values, (row, gram, count) left to join) of slices."""
-        for first, rows, row, pair, n in pairs(texts):
+        for first, rows, row, pair, n in pairs(texts, part):
             at = np.flatnonzero(_changes(row, pair >> 32))
             single = np.add.reduceat(n, at) if len(at) else n
             length = np.bincount(row, n, rows).astype(float)
@@ -121,9 +136,9 @@ class Model:
 
 def train(texts: DataFrame, frequent: int = FREQUENT) -> Model:
     """Fit the model to the whole texts of a one-column table."""
-    grams = texts.mapInArrow(_count, "gram long, n long, first long").groupBy("gram").agg(
-        F.sum("n").alias("n"), F.count("*").alias("docs"), F.sum("first").alias("first"))
-    grams = land(grams, "word_pairs")
+    counts = [land(texts.mapInArrow(partial(_count, part=part), "gram long, n long, first long").groupBy("gram").agg(
+        F.sum("n").alias("n"), F.count("*").alias("docs"), F.sum("first").alias("first")), "word_pairs") for part in range(PARTS)]
+    grams = reduce(DataFrame.union, counts)
     d = _discounts(grams)
     less = lambda n: F.when(n <= 1, d[1]).when(n <= 2, d[2]).otherwise(d[3])
     others = lambda n: F.col(n) * (F.col("docs") - 1) / F.col("docs")
@@ -135,14 +150,21 @@ def train(texts: DataFrame, frequent: int = FREQUENT) -> Model:
     chance = lambda n: (n + 0.5) / total
     single = lambda n: F.log(F.col("held") / F.col("n") * chance(n) * (total / 0.5))
     gain = lambda n: F.greatest(n - less(n), F.lit(0.0)) / F.col("held")
-    singles = known.select(F.col("word").alias("gram"), "docs", single(F.col("fronts")).alias("value"), F.when(
-        F.col("docs") > 1, single(others("fronts"))).otherwise(0.0).alias("shared"))
-    doubles = grams.withColumn("before", before).join(known.select(F.col("word").alias("before"), "held"), "before").select(
-        "gram", "docs", gain(F.col("n")).cast("float").alias("gain"), gain(others("n")).cast("float").alias("rest"), after.alias("word"))
-    doubles = doubles.join(known.select("word", chance(F.col("fronts")).alias("p")), "word").select(
-        "gram", "docs", F.log1p(F.col("gain") / F.col("p")).alias("value"), F.log1p(F.col("rest") / F.col("p")).alias("shared"))
-    values = singles.union(doubles).withColumns({c: F.col(c).cast("float") for c in ("value", "shared")})
-    return Model(land(values, "values"), 0.5 / total, frequent)
+
+    # a word has one row in these tables, so the tables of a hash join stay small, and no pairs are sorted
+    firsts = known.select(F.col("word").alias("before"), "held").hint("shuffle_hash")
+    seconds = known.select("word", chance(F.col("fronts")).alias("p")).hint("shuffle_hash")
+
+    def values(grams: DataFrame, words: DataFrame) -> DataFrame:
+        singles = words.select(F.col("word").alias("gram"), single(F.col("fronts")).alias("value"), F.when(
+            F.col("docs") > 1, single(others("fronts"))).otherwise(0.0).alias("shared"))
+        doubles = grams.withColumn("before", before).join(firsts, "before").select(
+            "gram", gain(F.col("n")).cast("float").alias("gain"), gain(others("n")).cast("float").alias("rest"), after.alias("word"))
+        doubles = doubles.join(seconds, "word").select(
+            "gram", F.log1p(F.col("gain") / F.col("p")).alias("value"), F.log1p(F.col("rest") / F.col("p")).alias("shared"))
+        return singles.union(doubles).withColumns({c: F.col(c).cast("float") for c in ("value", "shared")})
+
+    return Model(counts, known, values, 0.5 / total, frequent)
 
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
@@ -151,24 +173,29 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     ``left_out`` has the counts reduced by one document's average part: about
     what a trusted document would get if the model did not know it.
     """
-    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for first, *columns, _ in model.look_up(b.column(1)):
-                yield pa.RecordBatch.from_arrays([b.column(0).slice(first, len(columns[0])), *map(pa.array, columns)],
-                                                 names=["key", "length", "value", "shared"])
+    sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def held(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
+        """What each text has of the part: the sums known here under negative numbers, and the pairs left to join."""
         for b in batches:
-            for first, *_, (row, gram, n) in model.look_up(b.column(1)):
-                yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(first + row)), pa.array(gram), pa.array(
-                    n.astype(np.int32))], names=["key", "gram", "n"])
-
-    sums = [F.sum(F.col("n") * F.col(c)).alias(c) for c in ("value", "shared")]
-    joined = docs.mapInArrow(rest, "key long, gram long, n int").join(model.rare, "gram").groupBy("key").agg(*sums)
-    whole = docs.mapInArrow(heads, "key long, length double, value double, shared double").where("length > 0").unionByName(
-        joined.withColumn("length", F.lit(0.0))).groupBy("key").agg(*[F.sum(c).alias(c) for c in ("length", "value", "shared")])
+            for first, *known, (row, gram, n) in sent.value.look_up(b.column(1), part):
+                full = np.flatnonzero(known[0])
+                rows = np.concatenate([full] * len(known) + [row])
+                gram = np.concatenate([kind - len(known) * (full + 1) for kind in range(len(known))] + [gram])
+                yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(first + rows)), pa.array(gram), pa.array(
+                    np.concatenate([k[full] for k in known] + [n]))], names=["key", "gram", "n"])
+
+    names = ["length", "value", "shared"]
+    kind = F.when(F.col("gram") < 0, F.pmod("gram", F.lit(len(names))))
+    joined = F.when(kind.isNull(), F.col("n"))
+    sums = [F.sum(F.coalesce(F.when(kind == i, F.col("n")), joined * F.col(c) if i else F.lit(0.0), F.lit(0.0))).alias(c) for i, c in enumerate(names)]
+    parts = [land(docs.mapInArrow(partial(held, part=part), "key long, gram long, n double").join(
+        rare.hint("shuffle_hash"), "gram", "left").groupBy("key").agg(*sums), "sums") for part, rare in enumerate(model.rare)]
+    whole = reduce(DataFrame.union, parts).groupBy("key").agg(*[F.sum(c).alias(c) for c in names])
     mean = lambda c: F.exp(-F.col(c) / F.col("length") - float(np.log(model.unknown)))
-    return whole.select("key", mean("value").alias("perplexity"), mean("shared").alias("left_out"))
+    scores = land(whole.select("key", mean("value").alias("perplexity"), mean("shared").alias("left_out")), "perplexities")
+    sent.destroy()
+    return scores
 
 
 def _document_key(doc_id: str, text: str) -> Column:
@@ -182,7 +209,7 @@ def _measure(docs: DataFrame, trusted: DataFrame, quantile: float, doc_id: str,
                         F.col(text).cast("string").alias("text"), _document_key(doc_id, text).alias("key"))
     good = trusted.select(F.col(trusted.columns[0]).cast("long").alias("doc_id")).distinct()
     model = train(sieve(plain, "doc_id", good).join(good, "doc_id", "left_semi").select("text"), frequent)
-    scores = land(perplexities(plain.select("key", "text"), model), "perplexities")
+    scores = perplexities(plain.select("key", "text"), model)
     own = plain.select("key", "doc_id", "__lang").join(good, "doc_id", "left_semi").join(scores, "key")
     # the fewer documents a quantile is taken from, the further the true one may lie above it
     limit = F.percentile_approx("left_out", quantile, 10_000) * (1 + 1 / F.sqrt(F.count("left_out")))
