@@ -96,3 +96,13 @@ def test_keeping_fluent_documents_equals_judging_them(table, spark, sf01):
     assert kept.columns == docs.columns
     key = lambda df: sorted((r.doc_id or -1, r.text or "") for r in df.collect())
     assert key(kept) == key(judged.where("kept")) and 0 < judged.where("not kept").count()
+
+
+def test_trusted_documents_leave_pairs_of_their_own_out_of_the_join(table):
+    model = quality.train(table([(t,) for t in TRUSTED], "text string"), frequent=0)
+    left = lambda trusted: sum(len(gram) for part in range(quality.PARTS) for *_, (_, gram, _) in model.look_up(
+        pa.array(TRUSTED), part, np.full(len(TRUSTED), trusted)))
+    held = [{*zip(["<>", *t.split()], [*t.split(), "<>"]), *t.split(), "<>"} for t in TRUSTED]
+    docs = Counter(x for h in held for x in h)
+    assert left(False) == sum(map(len, held))
+    assert left(True) == sum(docs[x] > 1 for h in held for x in h)

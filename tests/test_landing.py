@@ -1,8 +1,10 @@
 import time
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import functions as F
 
-from tidepool.sources.landing import land
+from tidepool.sources.landing import land, landed_meanwhile
 
 
 def shuffle_files(spark):
@@ -19,3 +21,10 @@ def test_landing_leaves_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffle_files(spark) - before
     assert counts.count() == 100 and counts.agg(F.sum("count")).first()[0] == 10_000
+
+
+def test_a_table_landed_meanwhile_is_deleted_after_use(spark):
+    with landed_meanwhile(spark.range(100), "numbers") as numbers:
+        folder = Path(unquote(urlparse(numbers.inputFiles()[0]).path)).parent
+        assert numbers.count() == 100 and folder.exists()
+    assert not folder.exists() and folder.parent.exists()

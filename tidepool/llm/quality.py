@@ -10,8 +10,10 @@ Scale: the model grows with the trusted text and stays in shards.  Values of
 the most frequent pairs and words are sent to every task, in bounded number.
 The others are joined with what each document holds, counted per document; a
 bitmap of fixed size keeps most of what the model lacks out of that join.
-Pairs are counted and joined in ``PARTS`` rounds, each for a part of the first
-words, so that only one part at a time takes disk for its shuffles.
+Pairs are counted in ``COUNTED_PARTS`` and joined in ``PARTS`` rounds, each for a
+part of the first words, so that only one part at a time takes disk for its
+shuffles.  A pair that one trusted document alone holds says nothing about that
+document, so trusted documents keep such pairs out of the join.
 
 Words are 31-bit hashes, so that a pair is one number.
 """
@@ -29,19 +31,22 @@ from pyspark.sql import functions as F
 from tidepool.llm.sieve import sieve, without
 from tidepool.llm.words import words
 from tidepool.operators.joins import salted_lookup
-from tidepool.sources.landing import land
+from tidepool.sources.landing import land, landed_meanwhile
 
 FREQUENT = 1 << 20
 BITMAP_BITS = 27
+ID_BITS = 25
 PARTS = 4
+COUNTED_PARTS = 2  # divides PARTS
+_CHUNK = 1 << 11
 _MARK = 1
 _LOW = (1 << 32) - 1
 
 
-def pairs(texts: pa.Array, part: int | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+def pairs(texts: pa.Array, part: int | None = None, parts: int = PARTS) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """(first row, rows, row, pair, count) of slices of texts: each row's different word pairs in order.
 
-    With ``part`` only the pairs whose first word belongs to that part.
+    With ``part`` only the pairs whose first word belongs to that one of ``parts``.
     """
     for w in words(texts):
         number = np.maximum(w.hashes >> np.uint64(33), np.uint64(_MARK + 1)).astype(np.int64)
@@ -49,7 +54,7 @@ def pairs(texts: pa.Array, part: int | None = None) -> Iterator[tuple[int, int,
         row = np.insert(w.row_of_word(), w.offsets[full + 1], full)
         before, after = np.insert(number, w.offsets[full], _MARK), np.insert(number, w.offsets[full + 1], _MARK)
         if part is not None:
-            own = before % PARTS == part
+            own = before % parts == part
             row, before, after = row[own], before[own], after[own]
         pair = (before << 32) | after
         order = np.lexsort((pair, row))
@@ -67,7 +72,7 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
     """Pairs of each document; ``first`` is 1 for one of the pairs that start with the same word."""
     for batch in batches:
-        for _, _, row, pair, n in pairs(batch.column(0), part):
+        for _, _, row, pair, n in pairs(batch.column(0), part, COUNTED_PARTS):
             first = _changes(row, pair >> 32).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n), pa.array(first)], names=["gram", "n", "first"])
 
@@ -84,11 +89,49 @@ def _discounts(grams: DataFrame) -> dict[int, float]:
     return out
 
 
-def _bit(gram):
-    """Place of a pair or word in the bitmap, for columns and arrays; words are hashes, so a sum spreads them."""
+def _bit(gram, shared: bool = False):
+    """Place of a pair or word in the bitmap, for columns and arrays; words are hashes, so a sum spreads them.
+
+    What several trusted documents hold has a second place.
+    """
     low = gram.bitwiseAND(F.lit(_LOW)) if isinstance(gram, Column) else gram & _LOW
     high = F.shiftright(gram, 32) if isinstance(gram, Column) else gram >> 32
-    return (high + low * 3) % (1 << BITMAP_BITS)
+    return (high * 5 + low * 7 + 1 if shared else high + low * 3) % (1 << BITMAP_BITS)
+
+
+def _set_bits(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """The task's places as a bitmap, in chunks; those without any are left out."""
+    bitmap = np.zeros((1 << (bits - 6)) // _CHUNK * _CHUNK, np.int64)
+    for batch in batches:
+        place = np.sort(np.asarray(batch.column(0)))
+        at = np.flatnonzero(_changes(place >> 6))
+        if len(place):
+            bitmap[place[at] >> 6] |= np.bitwise_or.reduceat(np.int64(1) << (place & 63), at)
+    chunks = bitmap.reshape(-1, _CHUNK)
+    full = np.flatnonzero(chunks.any(axis=1))
+    yield pa.RecordBatch.from_arrays([pa.array(full), pa.array([chunks[i].tobytes() for i in full], pa.binary())], names=["chunk", "bits"])
+
+
+def _merge_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    merged: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for chunk, bits in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            merged[chunk] = merged.get(chunk, 0) | np.frombuffer(bits, np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array([*merged], pa.int64()), pa.array([b.tobytes() for b in merged.values()], pa.binary())], names=["chunk", "bits"])
+
+
+def bitmap(places: DataFrame, bits: int) -> np.ndarray:
+    """Bitmap of ``2 ** bits`` places from a table with one column of places."""
+    schema = "chunk long, bits binary"
+    chunks = land(places.mapInArrow(partial(_set_bits, bits=bits), schema).repartition("chunk").mapInArrow(_merge_bits, schema), "bitmap").toArrow()
+    out = np.zeros((1 << (bits - 6)) // _CHUNK * _CHUNK, np.int64).reshape(-1, _CHUNK)
+    for chunk, held in zip(chunks["chunk"].to_pylist(), chunks["bits"].to_pylist()):
+        out[chunk] = np.frombuffer(held, np.int64)
+    return out.reshape(-1)
+
+
+def _is_set(bitmap: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return (bitmap[place >> 6] >> (place & 63)) & 1 == 1
 
 
 class Model:
@@ -109,18 +152,19 @@ class Model:
             least = power
         common = values(grams.where(size >= least), known.where(size >= least)).orderBy("gram").toArrow()
         self.gram, self.value, self.shared = (np.asarray(common[c]) for c in common.column_names)
-        bits = land(both.where(size < least).select(_bit(F.col("gram")).alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(
-            F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")), "bitmap").toArrow()
-        self.bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
-        self.bitmap[np.asarray(bits["at"])] = np.asarray(bits["bits"])
-        self.rare = [values(pairs_of_part.where(size < least), known.where((size < least) & (F.col("word") % PARTS == part)))
-                     for part, pairs_of_part in enumerate(counts)]
+        rare = both.where(size < least)
+        self.bitmap = bitmap(rare.select(_bit(F.col("gram"))).union(rare.where("docs > 1").select(_bit(F.col("gram"), True))), BITMAP_BITS)
+        self.rare = [values(counts[part % len(counts)].where((size < least) & (F.shiftright("gram", 32) % PARTS == part)),
+                            known.where((size < least) & (F.col("word") % PARTS == part))) for part in range(PARTS)]
 
     def __getstate__(self):
         return {k: v for k, v in self.__dict__.items() if k != "rare"}
 
-    def look_up(self, texts: pa.Array, part: int | None = None) -> Iterator[tuple]:
-        """(first row, words and marks, sum of values, sum of shared values, (row, gram, count) left to join) of slices."""
+    def look_up(self, texts: pa.Array, part: int, trusted: np.ndarray) -> Iterator[tuple]:
+        """(first row, words and marks, sum of values, sum of shared values, (row, gram, count) left to join) of slices.
+
+        Of the rows that are ``trusted`` only what has a shared value is left to join.
+        """
         for first, rows, row, pair, n in pairs(texts, part):
             at = np.flatnonzero(_changes(row, pair >> 32))
             single = np.add.reduceat(n, at) if len(at) else n
@@ -129,15 +173,16 @@ class Model:
             place = np.searchsorted(self.gram, gram).clip(0, max(len(self.gram) - 1, 0))
             known = self.gram[place] == gram if len(self.gram) else np.zeros(len(gram), bool)
             sums = [np.bincount(row[known], n[known] * v[place[known]], rows).astype(float) for v in (self.value, self.shared)]
-            bit = _bit(gram)
-            left = ~known & ((self.bitmap[bit >> 6] >> (bit & 63)) & 1 == 1)
+            row, gram, n = row[~known], gram[~known], n[~known]
+            left = _is_set(self.bitmap, _bit(gram))
+            left &= ~trusted[first + row] | _is_set(self.bitmap, _bit(gram, True))
             yield first, length, *sums, (row[left], gram[left], n[left])
 
 
 def train(texts: DataFrame, frequent: int = FREQUENT) -> Model:
     """Fit the model to the whole texts of a one-column table."""
     counts = [land(texts.mapInArrow(partial(_count, part=part), "gram long, n long, first long").groupBy("gram").agg(
-        F.sum("n").alias("n"), F.count("*").alias("docs"), F.sum("first").alias("first")), "word_pairs") for part in range(PARTS)]
+        F.sum("n").alias("n"), F.count("*").alias("docs"), F.sum("first").alias("first")), "word_pairs") for part in range(COUNTED_PARTS)]
     grams = reduce(DataFrame.union, counts)
     d = _discounts(grams)
     less = lambda n: F.when(n <= 1, d[1]).when(n <= 2, d[2]).otherwise(d[3])
@@ -167,18 +212,27 @@ def train(texts: DataFrame, frequent: int = FREQUENT) -> Model:
     return Model(counts, known, values, 0.5 / total, frequent)
 
 
-def perplexities(docs: DataFrame, model: Model) -> DataFrame:
-    """(key, perplexity, left_out) of (key, text) rows; null for texts without words.
+def _place_of_id(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(1 << ID_BITS))
+
+
+def perplexities(docs: DataFrame, model: Model, trusted: DataFrame) -> DataFrame:
+    """(key, perplexity, left_out) of (key, text, doc_id) rows; null for texts without words.
 
     ``left_out`` has the counts reduced by one document's average part: about
-    what a trusted document would get if the model did not know it.
+    what a trusted document would get if the model did not know it.  It is the
+    one to use for documents in ``trusted``, whose ``perplexity`` may lack pairs.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    # a document is surely trusted if no other one has its place
+    others = bitmap(docs.select("doc_id").join(trusted, "doc_id", "left_anti").select(_place_of_id("doc_id")), ID_BITS)
+    sent = docs.sparkSession.sparkContext.broadcast((model, others))
+    docs = docs.select("key", "text", _place_of_id("doc_id").alias("place"))
 
     def held(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
         """What each text has of the part: the sums known here under negative numbers, and the pairs left to join."""
+        model, others = sent.value
         for b in batches:
-            for first, *known, (row, gram, n) in sent.value.look_up(b.column(1), part):
+            for first, *known, (row, gram, n) in model.look_up(b.column(1), part, ~_is_set(others, np.asarray(b.column(2)))):
                 full = np.flatnonzero(known[0])
                 rows = np.concatenate([full] * len(known) + [row])
                 gram = np.concatenate([kind - len(known) * (full + 1) for kind in range(len(known))] + [gram])
@@ -189,8 +243,11 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     kind = F.when(F.col("gram") < 0, F.pmod("gram", F.lit(len(names))))
     joined = F.when(kind.isNull(), F.col("n"))
     sums = [F.sum(F.coalesce(F.when(kind == i, F.col("n")), joined * F.col(c) if i else F.lit(0.0), F.lit(0.0))).alias(c) for i, c in enumerate(names)]
-    parts = [land(docs.mapInArrow(partial(held, part=part), "key long, gram long, n double").join(
-        rare.hint("shuffle_hash"), "gram", "left").groupBy("key").agg(*sums), "sums") for part, rare in enumerate(model.rare)]
+    parts = []
+    for part, rare in enumerate(model.rare):
+        with landed_meanwhile(rare, "values") as rare:
+            parts.append(land(docs.mapInArrow(partial(held, part=part), "key long, gram long, n double").join(
+                rare.hint("shuffle_hash"), "gram", "left").groupBy("key").agg(*sums), "sums"))
     whole = reduce(DataFrame.union, parts).groupBy("key").agg(*[F.sum(c).alias(c) for c in names])
     mean = lambda c: F.exp(-F.col(c) / F.col("length") - float(np.log(model.unknown)))
     scores = land(whole.select("key", mean("value").alias("perplexity"), mean("shared").alias("left_out")), "perplexities")
@@ -209,7 +266,7 @@ def _measure(docs: DataFrame, trusted: DataFrame, quantile: float, doc_id: str,
                         F.col(text).cast("string").alias("text"), _document_key(doc_id, text).alias("key"))
     good = trusted.select(F.col(trusted.columns[0]).cast("long").alias("doc_id")).distinct()
     model = train(sieve(plain, "doc_id", good).join(good, "doc_id", "left_semi").select("text"), frequent)
-    scores = perplexities(plain.select("key", "text"), model)
+    scores = perplexities(plain.select("key", "text", "doc_id"), model, good)
     own = plain.select("key", "doc_id", "__lang").join(good, "doc_id", "left_semi").join(scores, "key")
     # the fewer documents a quantile is taken from, the further the true one may lie above it
     limit = F.percentile_approx("left_out", quantile, 10_000) * (1 + 1 / F.sqrt(F.count("left_out")))
