@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -74,3 +75,15 @@ def test_signature_agreement_estimates_similarity():
     a, b = neardup.signatures(sets, offsets)
     true = len(np.intersect1d(sets[:offsets[1]], sets[offsets[1]:])) / len(np.unique(sets))
     assert abs((a == b).mean() - true) < 0.12
+
+
+def test_memory_of_sketches_does_not_grow_with_the_batch():
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randrange(9999)}" for _ in range(300)) for _ in range(2000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array(texts)], names=["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in neardup._sketch(iter([batch]))) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 25_000_000
+    finally:
+        tracemalloc.stop()

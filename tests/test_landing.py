@@ -2,6 +2,7 @@ import time
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidepool.sources.landing import land, landed_meanwhile
@@ -28,3 +29,17 @@ def test_a_table_landed_meanwhile_is_deleted_after_use(spark):
         folder = Path(unquote(urlparse(numbers.inputFiles()[0]).path)).parent
         assert numbers.count() == 100 and folder.exists()
     assert not folder.exists() and folder.parent.exists()
+
+
+def test_long_texts_go_to_python_in_small_batches(spark):
+    def measure(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([b.num_rows]), pa.array([b.nbytes])], names=["n", "size"])
+
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    texts = spark.range(0, 5_000, 1, 1).select(F.repeat(F.lit("x"), 2_000).alias("text"))
+    batches = land(texts.mapInArrow(measure, "n long, size long"), "sizes").collect()
+    assert sum(b.n for b in batches) == 5_000
+    assert max(b.size for b in batches) < 3_000_000
+    assert spark.conf.get(key) == before

@@ -1,7 +1,7 @@
 """Words and shingles of whole Arrow batches as 64-bit hashes, computed with NumPy.
 
-A batch is cut into slices of about a megabyte of text, so arrays stay in the
-CPU cache and memory does not depend on how many long texts a batch holds.  A
+A batch is cut into slices of about a quarter of a megabyte of text, so arrays
+(eight bytes for each byte of text) stay in the CPU cache and memory does not depend on how many long texts a batch holds.  A
 text is never cut.  Word hashes come from one prefix sum over the bytes of a
 slice: there is no Python loop over words.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
